@@ -60,12 +60,8 @@ pairing AS (
         FROM files WHERE accepted AND kind = 'performance' GROUP BY store, report_date) p
     ON o.store = p.store AND o.report_date = p.report_date
 ),
-current_files AS (
-  SELECT f.file_id, p.store, p.report_date, f.id_header, f.qty_header, f.status_header, f.has_name
-  FROM pairing p JOIN files f ON f.file_id = p.order_file_id
-),
-current_raw AS (
-  SELECT l.*, c.store, c.report_date, c.has_name, c.status_header,
+usable_raw AS (
+  SELECT l.*, c.store, c.report_date, c.has_name, c.status_header, c.qty_header,
          regexp_replace(CASE c.id_header WHEN '상품번호' THEN l.product_no WHEN '상품ID' THEN l.product_code END,
            '^[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS id_stripped,
          regexp_replace(l.option_info,
@@ -76,17 +72,17 @@ current_raw AS (
          CASE c.status_header WHEN '클레임상태' THEN l.claim_status WHEN '상태' THEN l.status WHEN '주문상태' THEN l.order_status
               WHEN '처리상태' THEN l.proc_status WHEN '배송상태' THEN l.delivery_status WHEN '주문처리상태' THEN l.order_proc_status
               WHEN '결제상태' THEN l.pay_status END AS status_cell
-  FROM order_lines l JOIN current_files c ON c.file_id = l.file_id
+  FROM order_lines l JOIN usable_files c ON c.file_id = l.file_id
 ),
-current_ids AS (
+usable_ids AS (
   SELECT r.*,
          regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
            id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'),
            '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'),
            '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') AS id_plain
-  FROM current_raw r
+  FROM usable_raw r
 ),
-current_lines AS (
+usable_lines AS (
   SELECT file_id, store, report_date,
          coalesce(id_plain, '') AS product_id,
          CASE WHEN has_name THEN product_name ELSE coalesce(id_plain, '') END AS product_name,
@@ -97,11 +93,14 @@ current_lines AS (
          CASE WHEN status_header IS NULL THEN '정상' ELSE status_cell END AS claim_status,
          coalesce((CASE WHEN status_header IS NULL THEN '정상' ELSE status_cell END) IN ('취소완료', '반품요청', '반품완료', '수거중'), false) AS is_refund,
          order_line_no AS order_line_id,
-         order_no, paid_at
-  FROM current_ids
+         order_no, paid_at, qty_header, qty_stripped
+  FROM usable_ids
+),
+usable_lines_r AS (
+  SELECT *, CASE WHEN is_refund THEN quantity ELSE 0.0 END AS refund_quantity FROM usable_lines
 ),
 current_lines_r AS (
-  SELECT *, CASE WHEN is_refund THEN quantity ELSE 0.0 END AS refund_quantity FROM current_lines
+  SELECT u.* FROM usable_lines_r u JOIN pairing p ON p.order_file_id = u.file_id
 ),
 catalog_stripped AS (
   SELECT row_no, product_name, rep_flag,
