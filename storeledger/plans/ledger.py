@@ -106,6 +106,12 @@ class Ledger:
     def usable_lines(self) -> DataFrame:
         return conform_order_lines(self.table("order_lines"), self.usable_files)
 
+    @cached_property
+    def current_raw_lines(self) -> DataFrame:
+        """Raw order_lines rows of every ready batch's current order file, with
+        the batch key and the file's layout."""
+        return self.table("order_lines").join(self.current_files, "file_id")
+
     @cached_property
     def current_lines(self) -> DataFrame:
         """Conformed lines of every ready batch's current order file."""
@@ -154,11 +160,17 @@ class Ledger:
         return resolve_rule_values(self.current_lines, self.rules)
 
     @cached_property
-    def store_report(self) -> DataFrame:
+    def store_report_flagged(self) -> DataFrame:
+        """The store report plus ``priced`` (whether a margin rate was found)."""
         return build_store_report(
-            self.priced, self.rep_prices, self.summary_rule_values, order_counts(self.current_lines)
+            self.priced, self.rep_prices, self.summary_rule_values, order_counts(self.current_lines),
+            keep=["priced"],
         )
 
+    @cached_property
+    def store_report(self) -> DataFrame:
+        return self.store_report_flagged.select(*STORE_REPORT_COLUMNS)
+
     @cached_property
     def summary_rule_values(self) -> DataFrame:
         """Rule values only for the product-days that have report rows."""
@@ -166,7 +178,7 @@ class Ledger:
 
 
 def build_store_report(
-    priced: DataFrame, rep_prices: DataFrame, rule_values: DataFrame, counts: DataFrame
+    priced: DataFrame, rep_prices: DataFrame, rule_values: DataFrame, counts: DataFrame, keep=()
 ) -> DataFrame:
     """Assemble the store report from priced option rows, representative
     prices, resolved rule values and order counts."""
@@ -186,4 +198,4 @@ def build_store_report(
             "refund_count": F.coalesce(F.col("refund_count"), zero),
         }
     )
-    return report_metrics(df).select(*STORE_REPORT_COLUMNS)
+    return report_metrics(df).select(*STORE_REPORT_COLUMNS, *keep)

@@ -84,8 +84,8 @@ usable_ids AS (
 ),
 usable_lines AS (
   SELECT file_id, store, report_date,
-         coalesce(id_plain, '') AS product_id,
-         CASE WHEN has_name THEN product_name ELSE coalesce(id_plain, '') END AS product_name,
+         coalesce(CASE WHEN regexp_full_match(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+') AND TRY_CAST(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') AS DECIMAL(38, 18)) IS NOT NULL THEN regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(CAST(TRY_CAST(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') AS DECIMAL(38, 18)) AS VARCHAR), '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') ELSE regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') END, '') AS product_id,
+         CASE WHEN has_name THEN product_name ELSE coalesce(CASE WHEN regexp_full_match(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+') AND TRY_CAST(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') AS DECIMAL(38, 18)) IS NOT NULL THEN regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(CAST(TRY_CAST(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') AS DECIMAL(38, 18)) AS VARCHAR), '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') ELSE regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(id_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') END, '') END AS product_name,
          CASE WHEN option_stripped IS NULL OR lower(option_stripped) IN ('', '단일', '기본옵션', '선택안함', '없음', 'null', 'none') THEN ''
               ELSE option_stripped END AS option,
          coalesce(CASE WHEN regexp_full_match(qty_stripped, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -118,10 +118,7 @@ catalog_stripped AS (
 ),
 catalog_conformed AS (
   SELECT row_no, product_name, product_no_stripped AS raw_id_stripped,
-         coalesce(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-           product_no_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'),
-           '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'),
-           '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0'), '') AS product_id,
+         coalesce(CASE WHEN regexp_full_match(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(product_no_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+') AND TRY_CAST(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(product_no_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') AS DECIMAL(38, 18)) IS NOT NULL THEN regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(CAST(TRY_CAST(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(product_no_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') AS DECIMAL(38, 18)) AS VARCHAR), '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') ELSE regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(product_no_stripped, '^([+-]?[0-9]*\.[0-9]*?)0+$', '\1'), '^([+-]?[0-9]+)\.$', '\1'), '^([+-]?)\.$', '\10'), '^([+-]?)0+([0-9]+(\.[0-9]+)?)$', '\1\2'), '^([+-]?)\.([0-9]+)$', '\10.\2'), '^\+([0-9]+(\.[0-9]+)?)$', '\1'), '^-0$', '0') END, '') AS product_id,
          CASE WHEN option_stripped IS NULL OR lower(option_stripped) IN ('', '단일', '기본옵션', '선택안함', '없음', 'null', 'none') THEN ''
               ELSE option_stripped END AS option,
          CASE WHEN regexp_full_match(price_stripped, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(price_stripped AS DOUBLE) END AS unit_price,
