@@ -14,11 +14,11 @@ from storeledger.functions.common import as_col
 # Unicode white space as Python's str.isspace() sees it: ASCII controls
 # \t-\r and \x1c-\x1f, space, NEL, no-break space, the U+2000 block, line and
 # paragraph separators, narrow no-break, medium math and ideographic space.
-WHITESPACE_CLASS = (
-    r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Thousands separators, percent signs and the
@@ -33,8 +33,11 @@ REP_FLAG_WORDS = ["O", "Y", "TRUE"]
 
 
 def strip_unicode(c) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(as_col(c), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    A character-set trim, not a regular expression, so it is cheap per row.
+    """
+    return F.btrim(as_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_decimal_text(c) -> Column:
@@ -86,12 +89,18 @@ def normalize_id(c) -> Column:
     ``decimal(38,18)`` and kept as text when they do not fit it. Applying it
     twice gives the same result as once.
     """
-    plain = _canonical_plain(strip_unicode(c))
+    s = strip_unicode(c)
+    plain = _canonical_plain(s)
     expanded = _canonical_plain(plain.try_cast("decimal(38,18)").cast("string"))
     with_exponent = F.when(
         plain.rlike(EXPONENT_PATTERN) & expanded.isNotNull() & ~expanded.contains("E"), expanded
     ).otherwise(plain)
-    return F.coalesce(with_exponent, F.lit(""))
+    # Fast path: text that already is a canonical integer round-trips through
+    # a bigint unchanged and skips the rewrites.
+    # Other text that is no decimal number skips them too.
+    canonical_integer = s.try_cast("bigint").cast("string") == s
+    canonical = F.when(canonical_integer, s).when(is_decimal_text(s), with_exponent).otherwise(s)
+    return F.coalesce(canonical, F.lit(""))
 
 
 def normalize_option(c) -> Column:
@@ -101,7 +110,11 @@ def normalize_option(c) -> Column:
     case) give ``''``. Other text keeps its case and inner spaces.
     """
     s = strip_unicode(c)
-    blank = F.lower(s).isin([""] + NO_OPTION_WORDS)
+    exact = [w for w in NO_OPTION_WORDS if w.lower() == w.upper()]
+    cased = [w for w in NO_OPTION_WORDS if w.lower() != w.upper()]
+    # Only the Latin placeholder words need case folding; they are 4 letters.
+    folded = (F.length(s) == 4) & F.lower(s).isin(cased)
+    blank = s.isin([""] + exact) | folded
     return F.coalesce(F.when(~blank, s), F.lit(""))
 
 

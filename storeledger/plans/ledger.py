@@ -25,6 +25,51 @@ from storeledger.sources.tables import read_table
 LAYOUT_COLUMNS = ["id_header", "qty_header", "status_header", "has_name", "has_option", "has_line_no"]
 
 
+# Conservative bytes per row of a materialized dimension (file rows carry a
+# path and a header list), used to turn a measured row count into a size.
+DIMENSION_ROW_BYTES = 512
+
+
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Hint a broadcast for a stored frame whose measured size fits the
+    session's broadcast threshold; otherwise leave the join to the planner
+    (a shuffle join, which scales to any size).
+
+    Checkpointed frames carry the size estimate of the plan they came from,
+    which for anything derived from the order lines is huge, so the planner
+    would never broadcast them on its own.
+    """
+    threshold = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+    if threshold > 0 and rows * DIMENSION_ROW_BYTES <= threshold:
+        return F.broadcast(df)
+    return df
+
+
+def _bytes(text: str) -> int:
+    text = text.strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    for suffix in ("kb", "mb", "gb", "tb", "k", "m", "g", "t", "b"):
+        if text.endswith(suffix):
+            number = text[: -len(suffix)]
+            return int(float(number) * units.get(suffix[0], 1))
+    return int(text)
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Give a fact-table scan at least as many partitions as the cluster has
+    cores.
+
+    A table stored as a few large row groups scans in a few tasks, and every
+    per-line step after it would run at that width. Only then is it
+    repartitioned (round robin, after column pruning); a table stored as many
+    files, as it is at scale, is left alone and costs no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Ledger:
     """Raw input tables plus the derived frames every report needs.
 
@@ -51,17 +96,23 @@ class Ledger:
         if name not in self._tables:
             if self.tables_dir is None:
                 raise ValueError(f"no table {name!r} given and no tables_dir to read it from")
-            self._tables[name] = read_table(self.spark, self.tables_dir, name)
+            df = read_table(self.spark, self.tables_dir, name)
+            if name == "order_lines":
+                df = spread_scan(df)
+            self._tables[name] = df
         return self._tables[name]
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Cut the lineage of a small shared frame by checkpointing it to the
-        session's checkpoint folder, so every query that uses it reads the
-        stored rows instead of re-deriving them (and survives lost executors)."""
+    def materialize(self, df: DataFrame, dimension: bool = True) -> DataFrame:
+        """Cut the lineage of a shared dimension (one row per file, batch,
+        catalog key or rule) by checkpointing it to the session's checkpoint
+        folder. Every query built on it then reads the stored rows instead of
+        re-deriving them through several small shuffles, and a lost executor
+        costs a re-read rather than a recomputation."""
         if not self.checkpoint:
             return df
         ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        stored = df.checkpoint(eager=True)
+        return broadcast_if_small(stored, stored.count()) if dimension else stored
 
     # ---- landing folder -------------------------------------------------
     @cached_property
@@ -87,14 +138,16 @@ class Ledger:
 
     @cached_property
     def pairing(self) -> DataFrame:
-        return landing.export_pairing(self.files)
+        return self.materialize(landing.export_pairing(self.files))
 
     @cached_property
     def current_files(self) -> DataFrame:
         """One row per batch's current order file with its layout."""
-        return self.pairing.select(
-            F.col("order_file_id").alias("file_id"), "store", "report_date"
-        ).join(self.files.select("file_id", *LAYOUT_COLUMNS), "file_id")
+        return self.materialize(
+            self.pairing.select(F.col("order_file_id").alias("file_id"), "store", "report_date").join(
+                self.files.select("file_id", *LAYOUT_COLUMNS), "file_id"
+            )
+        )
 
     @cached_property
     def usable_files(self) -> DataFrame:
@@ -124,11 +177,11 @@ class Ledger:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return catalog_src.catalog_load(self.table("catalog_rows"))
+        return self.materialize(catalog_src.catalog_load(self.table("catalog_rows")))
 
     @cached_property
     def rep_prices(self) -> DataFrame:
-        return catalog_src.rep_price_lookup(self.table("catalog_rows"))
+        return self.materialize(catalog_src.rep_price_lookup(self.table("catalog_rows")))
 
     @cached_property
     def parsed_rules(self) -> DataFrame:
@@ -136,12 +189,15 @@ class Ledger:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return self.parsed_rules.where("valid").select(*rules_src.RULE_COLUMNS)
+        return self.materialize(self.parsed_rules.where("valid").select(*rules_src.RULE_COLUMNS))
 
     # ---- store report ---------------------------------------------------
     @cached_property
     def summary(self) -> DataFrame:
-        return option_summary(self.current_lines)
+        """Option summary rows (the report grain), stored once: the catalog
+        match, the per-batch fallback decision and the rule lookup all read
+        it, and it is much smaller than the lines it comes from."""
+        return self.materialize(option_summary(self.current_lines), dimension=False)
 
     @cached_property
     def matched(self) -> DataFrame:
