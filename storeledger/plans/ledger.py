@@ -55,6 +55,10 @@ def _bytes(text: str) -> int:
     return int(text)
 
 
+# Below this stored size a scan is cheap enough in a few tasks.
+SPREAD_MIN_BYTES = 4 << 20
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """Give a fact-table scan at least as many partitions as the cluster has
     cores.
@@ -65,7 +69,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
     files, as it is at scale, is left alone and costs no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -112,7 +117,9 @@ class Ledger:
             return df
         ensure_checkpoint_dir(self.spark)
         stored = df.checkpoint(eager=True)
-        return broadcast_if_small(stored, stored.count()) if dimension else stored
+        if not dimension:
+            return stored
+        return broadcast_if_small(stored, stored.count())
 
     # ---- landing folder -------------------------------------------------
     @cached_property
@@ -126,7 +133,14 @@ class Ledger:
     @cached_property
     def files(self) -> DataFrame:
         """One row per arrival: classification, reject reason, layout."""
-        return self.materialize(landing.file_table(self.arrivals, self.table("order_lines")))
+        files = landing.file_table(self.arrivals, self.table("order_lines"))
+        if not self.checkpoint:
+            self.file_rows = None
+            return files
+        ensure_checkpoint_dir(self.spark)
+        stored = files.checkpoint(eager=True)
+        self.file_rows = stored.count()
+        return broadcast_if_small(stored, self.file_rows)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -138,7 +152,9 @@ class Ledger:
 
     @cached_property
     def pairing(self) -> DataFrame:
-        return self.materialize(landing.export_pairing(self.files))
+        # At most one row per file, so the file count bounds its size.
+        pairing = landing.export_pairing(self.files)
+        return broadcast_if_small(pairing, self.file_rows) if self.checkpoint else pairing
 
     @cached_property
     def current_files(self) -> DataFrame:
@@ -177,11 +193,11 @@ class Ledger:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self.materialize(catalog_src.catalog_load(self.table("catalog_rows")))
+        return catalog_src.catalog_load(self.table("catalog_rows"))
 
     @cached_property
     def rep_prices(self) -> DataFrame:
-        return self.materialize(catalog_src.rep_price_lookup(self.table("catalog_rows")))
+        return catalog_src.rep_price_lookup(self.table("catalog_rows"))
 
     @cached_property
     def parsed_rules(self) -> DataFrame:
@@ -189,7 +205,7 @@ class Ledger:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return self.materialize(self.parsed_rules.where("valid").select(*rules_src.RULE_COLUMNS))
+        return self.parsed_rules.where("valid").select(*rules_src.RULE_COLUMNS)
 
     # ---- store report ---------------------------------------------------
     @cached_property
