@@ -89,12 +89,16 @@ class Ledger:
         *,
         root: str = "/landing",
         checkpoint: bool = True,
+        file_choice: str = "latest",
         **tables: DataFrame,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root
         self.checkpoint = checkpoint
+        if file_choice not in ("latest", "earliest"):
+            raise ValueError("file_choice must be 'latest' or 'earliest'")
+        self.file_choice = file_choice
         self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
@@ -151,20 +155,29 @@ class Ledger:
         return landing.usable_order_arrivals(self.files)
 
     @cached_property
-    def pairing(self) -> DataFrame:
+    def batches(self) -> DataFrame:
+        """Ready batches with their latest and earliest usable order file."""
         # At most one row per file, so the file count bounds its size.
-        pairing = landing.export_pairing(self.files)
-        return broadcast_if_small(pairing, self.file_rows) if self.checkpoint else pairing
+        batches = landing.ready_batches(self.files)
+        return broadcast_if_small(batches, self.file_rows) if self.checkpoint else batches
+
+    @cached_property
+    def pairing(self) -> DataFrame:
+        return self.batches.select(*landing.PAIRING_COLUMNS)
 
     @cached_property
     def current_files(self) -> DataFrame:
         """One row per batch's current order file with its layout."""
         return self.materialize(
-            self.pairing.select(F.col("order_file_id").alias("file_id"), "store", "report_date").join(
+            self.batches.select(F.col(self._file_column).alias("file_id"), "store", "report_date").join(
                 self.files.select("file_id", *LAYOUT_COLUMNS), "file_id"
             )
         )
 
+    @property
+    def _file_column(self) -> str:
+        return "order_file_id" if self.file_choice == "latest" else "first_order_file_id"
+
     @cached_property
     def usable_files(self) -> DataFrame:
         """Every usable order file with its layout."""

@@ -174,14 +174,24 @@ def usable_order_arrivals(files: DataFrame) -> DataFrame:
     return files.where("usable")
 
 
+PAIRING_COLUMNS = ["store", "report_date", "order_file_id", "ready_at", "order_arrivals"]
+
+
 def export_pairing(files: DataFrame) -> DataFrame:
     """Store-days with a usable order export and an accepted performance export.
 
     ``order_file_id`` is the current order file (latest arrival, ties to the
     larger file id); ``ready_at`` is when the pair first completed.
     """
+    return ready_batches(files).select(*PAIRING_COLUMNS)
+
+
+def ready_batches(files: DataFrame) -> DataFrame:
+    """:func:`export_pairing` plus ``first_order_file_id``, the earliest
+    usable order arrival (ties to the smaller file id)."""
     orders = files.where("usable").groupBy("store", "report_date").agg(
         F.max_by("file_id", F.struct("arrived_at", "file_id")).alias("order_file_id"),
+        F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("first_order_file_id"),
         F.min("arrived_at").alias("first_order_at"),
         F.count("*").alias("order_arrivals"),
     )
@@ -196,4 +206,5 @@ def export_pairing(files: DataFrame) -> DataFrame:
         "order_file_id",
         F.greatest("first_order_at", "first_perf_at").alias("ready_at"),
         "order_arrivals",
+        "first_order_file_id",
     )
