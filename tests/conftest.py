@@ -8,8 +8,14 @@ from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-sys.path.insert(0, str(Path(__file__).resolve().parent))
+_REPO = str(Path(__file__).resolve().parent.parent)
+_TESTS = str(Path(__file__).resolve().parent)
+sys.path.insert(0, _REPO)
+sys.path.insert(0, _TESTS)
+# Python workers start from this environment; let them import test helpers.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_REPO, _TESTS] + ([os.environ["PYTHONPATH"]] if os.environ.get("PYTHONPATH") else [])
+)
 
 
 @pytest.fixture(scope="session")
