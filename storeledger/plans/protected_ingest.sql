@@ -1,0 +1,4 @@
+-- Accepted order exports stored encrypted, and whether they were readable.
+SELECT file_id, store, report_date, path,
+       CASE WHEN headers IS NOT NULL THEN 'decrypted' ELSE 'undecryptable' END AS status
+FROM files WHERE accepted AND kind = 'order' AND head_hex = 'D0CF11E0A1B11AE1'

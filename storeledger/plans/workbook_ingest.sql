@@ -1,0 +1,4 @@
+-- Header-row cells of every readable landed workbook, by file and position.
+SELECT file_id, path, CAST(1 AS BIGINT) AS row_no, CAST(generate_subscripts(headers, 1) AS BIGINT) AS col_no,
+       unnest(headers) AS value
+FROM export_files WHERE headers IS NOT NULL
