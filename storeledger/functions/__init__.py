@@ -4,6 +4,7 @@ from storeledger.functions.dates import (
     month_start,
     parse_loose_ymd,
     parse_strict_ymd,
+    utc_date,
     week_start,
 )
 from storeledger.functions.metrics import exact_sum, round_tenth, safe_ratio, to_percent
@@ -28,5 +29,6 @@ __all__ = [
     "safe_ratio",
     "strip_unicode",
     "to_percent",
+    "utc_date",
     "week_start",
 ]

@@ -37,3 +37,8 @@ def week_start(c) -> Column:
 def month_start(c) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(as_col(c), "month")
+
+
+def utc_date(c) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(c)) / 86400).cast("int"))

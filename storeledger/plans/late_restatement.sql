@@ -6,6 +6,6 @@
   FROM usable_files
 )
 SELECT w.file_id, w.store, w.report_date, w.replaced_file_id, w.arrived_at,
-       CAST(CAST(w.arrived_at AS DATE) - w.report_date AS INTEGER) AS late_days
+       CAST(CAST(timezone('UTC', w.arrived_at) AS DATE) - w.report_date AS INTEGER) AS late_days
 FROM lr_walk w JOIN pairing p ON p.store = w.store AND p.report_date = w.report_date
 WHERE w.arrived_at > p.ready_at AND w.replaced_file_id IS NOT NULL AND w.content_sha256 <> w.previous_sha256
