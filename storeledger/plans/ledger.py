@@ -90,6 +90,8 @@ class Ledger:
         root: str = "/landing",
         checkpoint: bool = True,
         file_choice: str = "latest",
+        files_with_rows: DataFrame | None = None,
+        line_files: list | None = None,
         **tables: DataFrame,
     ):
         self.spark = spark
@@ -99,6 +101,11 @@ class Ledger:
         if file_choice not in ("latest", "earliest"):
             raise ValueError("file_choice must be 'latest' or 'earliest'")
         self.file_choice = file_choice
+        # Precomputed ids of files that have order lines (skips that scan).
+        self.files_with_rows = files_with_rows
+        # Restrict the order lines to these files with a filter Parquet can
+        # push down (row groups of other files are skipped).
+        self.line_files = line_files
         self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
@@ -109,7 +116,10 @@ class Ledger:
             if name == "order_lines":
                 df = spread_scan(df)
             self._tables[name] = df
-        return self._tables[name]
+        df = self._tables[name]
+        if name == "order_lines" and self.line_files is not None:
+            df = df.where(F.col("file_id").isin(list(self.line_files)))
+        return df
 
     def materialize(self, df: DataFrame, dimension: bool = True) -> DataFrame:
         """Cut the lineage of a shared dimension (one row per file, batch,
@@ -137,7 +147,8 @@ class Ledger:
     @cached_property
     def files(self) -> DataFrame:
         """One row per arrival: classification, reject reason, layout."""
-        files = landing.file_table(self.arrivals, self.table("order_lines"))
+        lines = None if self.files_with_rows is not None else self.table("order_lines")
+        files = landing.file_table(self.arrivals, lines, self.files_with_rows)
         if not self.checkpoint:
             self.file_rows = None
             return files

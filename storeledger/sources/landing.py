@@ -144,14 +144,17 @@ def reject_reason(has_rows: Column) -> Column:
         .when(has_rows.isNull(), F.lit("empty")))
 
 
-def file_table(arrivals: DataFrame, order_lines: DataFrame) -> DataFrame:
+def file_table(arrivals: DataFrame, order_lines: DataFrame, with_rows: DataFrame | None = None) -> DataFrame:
     """One row per arrival with everything later steps need to know about it:
     classification, reject reason, ``usable`` flag and header layout.
 
     This is the only step that touches the order lines (a distinct list of the
     file ids that have rows); its result is one row per file and small.
+    ``with_rows`` may give that list precomputed (a stream records it once per
+    arrival), in which case the order lines are not read at all.
     """
-    have_rows = files_with_rows(order_lines).withColumn("has_rows", F.lit(True))
+    listed = files_with_rows(order_lines) if with_rows is None else with_rows.select("file_id")
+    have_rows = listed.withColumn("has_rows", F.lit(True))
     df = arrivals.join(have_rows, "file_id", "left").withColumn(
         "reject_reason", reject_reason(F.col("has_rows"))
     )
