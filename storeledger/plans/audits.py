@@ -179,8 +179,11 @@ def order_duplicate_audit(ledger: Ledger) -> DataFrame:
     keys = per_key.groupBy(*BATCH).agg(
         F.sum("n").alias("lines"), F.count("*").alias("distinct_keys")
     )
+    # Whole rows are compared by a SHA-256 digest of all their cells, so the
+    # shuffle carries a short key instead of every cell (long notes included).
     raw_cols = ledger.table("order_lines").columns
-    whole = ledger.current_raw_lines.groupBy(*BATCH, *raw_cols).agg(F.count("*").alias("n"))
+    digest = F.sha2(F.to_json(F.struct(*raw_cols)), 256).alias("row_digest")
+    whole = ledger.current_raw_lines.groupBy(*BATCH, digest, "order_line_no").agg(F.count("*").alias("n"))
     rows = whole.groupBy(*BATCH).agg(F.count("*").alias("distinct_rows"))
     reused = (
         whole.where(F.col("order_line_no").isNotNull())
