@@ -34,6 +34,7 @@ def spark():
         .appName("storeledger-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
