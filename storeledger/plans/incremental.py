@@ -25,6 +25,7 @@ from storeledger.plans.ledger import Ledger
 from storeledger.plans.reports import all_store_daily, monthly, weekly
 from storeledger.sources import landing
 from storeledger.sources.sinks import (
+    REPORT_ORDER,
     append_rows,
     overwrite_table,
     read_table_as,
@@ -137,12 +138,13 @@ def run_reports(
     if table_exists(spark, store_path):
         previous = read_table_as(spark, store_path, schema).join(todo.select(*BATCH), BATCH, "left_semi")
         append_rows(previous.withColumn("replaced_at", _ts(run_at)), f"{out}/report_history")
-    store_rows = write_partitions(report, store_path, ["report_date", "store"])
+    store_rows = write_partitions(report, store_path, ["report_date", "store"], REPORT_ORDER)
 
     dates = todo.select("report_date").distinct()
     stored = read_table_as(spark, store_path, schema).join(dates, "report_date", "left_semi")
     daily_rows = write_checked_partitions(
-        spark, all_store_daily(stored), f"{out}/daily_report", ["report_date"], "report_date"
+        spark, all_store_daily(stored), f"{out}/daily_report", ["report_date"], "report_date",
+        ["store", *REPORT_ORDER],
     )
     # Weekly and monthly roll-ups are rebuilt only for the periods touched.
     all_stored = read_table_as(spark, store_path, schema)

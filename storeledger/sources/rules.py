@@ -115,3 +115,36 @@ def rule_entry_rejects(rule_entries: DataFrame) -> DataFrame:
         .where(~F.col("valid"))
         .select("rule_file", "seq", "entry_id", "reason")
     )
+
+
+def read_rule_files(spark, paths: dict) -> DataFrame:
+    """Rule entries straight from the two JSON rule files.
+
+    ``paths`` maps a rule file name (``rewards``, ``purchases``) to the path
+    of its JSON document ``{"<name>": [entry, ...]}``. Each array element
+    becomes one row with its position as ``seq`` and its JSON text; a missing,
+    empty, malformed or wrongly shaped file yields no rows.
+    """
+    from storeledger.sources.sinks import table_exists
+
+    frames = []
+    for rule_file, path in paths.items():
+        if not table_exists(spark, path):
+            continue
+        doc = spark.read.text(path, wholetext=True).select(F.try_parse_json("value").alias("doc"))
+        entries = doc.select(
+            F.try_variant_get("doc", f"$.{rule_file}", "array<variant>").alias("entries")
+        ).select(F.posexplode("entries").alias("seq", "entry"))
+        frames.append(
+            entries.select(
+                F.lit(rule_file).alias("rule_file"),
+                F.col("seq").cast("bigint").alias("seq"),
+                F.to_json("entry").alias("entry_json"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], "rule_file string, seq bigint, entry_json string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -59,3 +59,47 @@ def test_bulk_edit_matches_direct_replay(spark, data_root, folder):
     rules = [r.asDict() for r in ledger.rules.collect()]
     want = brute_force(edits, reps, rules)
     assert got == want
+
+
+def test_rule_files_are_read_in_order_and_bad_files_give_nothing(spark, tmp_path):
+    from storeledger.sources.rules import read_rule_files, rules_load
+
+    # Made-up rule files for the test.
+    (tmp_path / "rewards.json").write_text(
+        '{"rewards": [{"start_date": "2025-09-01", "end_date": "2025-09-02", "product_id": "1001.0", "reward": 3000},'
+        ' {"start_date": "2025/09/01", "end_date": "2025-09-02", "product_id": "1", "reward": 1}]}',
+        encoding="utf-8",
+    )
+    (tmp_path / "purchases.json").write_text("{not json", encoding="utf-8")
+    entries = read_rule_files(
+        spark,
+        {"rewards": str(tmp_path / "rewards.json"), "purchases": str(tmp_path / "purchases.json"),
+         "missing": str(tmp_path / "none.json")},
+    )
+    rows = sorted((r.rule_file, r.seq) for r in entries.collect())
+    assert rows == [("rewards", 0), ("rewards", 1)]
+    table = entries.withColumn("entry_id", entries["seq"])
+    valid = rules_load(table).collect()
+    assert [(r.seq, r.product_id, r.value) for r in valid] == [(0, "1001", 3000)]
+
+
+def test_bulk_edit_entries_append_above_previous_seq(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from storeledger.sources.rules import rules_load
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    table = str(tmp_path / "rule_entries")
+    spark.read.parquet(os.path.join(tables_dir, "rule_entries.parquet")).write.parquet(table)
+    before = spark.read.parquet(table).groupBy("rule_file").agg(F.max("seq").alias("m")).collect()
+    ledger = Ledger(spark, tables_dir)
+    added = editor.append_bulk_edit_entries(spark, ledger, table)
+    assert added == editor.rule_bulk_edit(ledger).count()
+    after = spark.read.parquet(table)
+    for r in before:
+        new = after.where((F.col("rule_file") == r.rule_file) & (F.col("seq") > r.m)).count()
+        old = after.where((F.col("rule_file") == r.rule_file) & (F.col("seq") <= r.m)).count()
+        assert new > 0 and old > 0
+    assert after.select("rule_file", "seq").distinct().count() == after.count()
+    # Appended entries with well-formed dates load as valid rules.
+    assert rules_load(after).count() > rules_load(spark.read.parquet(os.path.join(tables_dir, "rule_entries.parquet"))).count()
