@@ -35,7 +35,6 @@ from storeledger.sources.sinks import (
 )
 
 BATCH = ["store", "report_date"]
-CATCHUP_COLUMNS = ["store", "report_date", "reason", "order_file_id"]
 
 
 def _current_content(ledger: Ledger, batches: DataFrame) -> DataFrame:

@@ -251,10 +251,6 @@ class Ledger:
     def priced(self) -> DataFrame:
         return apply_pricing(self.matched, self.fallback)
 
-    @cached_property
-    def rule_values(self) -> DataFrame:
-        return resolve_rule_values(self.current_lines, self.rules)
-
     @cached_property
     def store_report_flagged(self) -> DataFrame:
         """The store report plus ``priced`` (whether a margin rate was found)."""
