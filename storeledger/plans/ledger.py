@@ -25,22 +25,48 @@ from storeledger.sources.tables import read_table
 LAYOUT_COLUMNS = ["id_header", "qty_header", "status_header", "has_name", "has_option", "has_line_no"]
 
 
-# Conservative bytes per row of a materialized dimension (file rows carry a
-# path and a header list), used to turn a measured row count into a size.
-DIMENSION_ROW_BYTES = 512
+# Budget for broadcasting a measured dimension (session setting
+# DIMENSION_BUDGET_KEY). A per-file or per-batch table of a few million rows
+# fits it; broadcasting it keeps the order lines from being shuffled just to
+# meet it. Above the budget the planner's shuffle join applies.
+DIMENSION_BUDGET_KEY = "spark.storeledger.dimensionBroadcastBytes"
+DEFAULT_DIMENSION_BUDGET = 256 << 20
+
+# Assumed widths, in bytes, of variable-length values when estimating a row.
+_STRING_BYTES = 48
+_ARRAY_BYTES = 160
+
+
+def estimated_row_bytes(schema) -> int:
+    """A generous per-row size of ``schema`` in Spark's binary row format."""
+    from pyspark.sql import types as T
+
+    total = 8  # row header
+    for field in schema.fields:
+        t = field.dataType
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            total += 8 + _STRING_BYTES
+        elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+            total += 8 + _ARRAY_BYTES
+        else:
+            total += 8
+    return total
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast for a stored frame whose measured size fits the
-    session's broadcast threshold; otherwise leave the join to the planner
-    (a shuffle join, which scales to any size).
+    """Hint a broadcast for a stored frame whose measured size (its row count
+    times :func:`estimated_row_bytes`) fits the dimension budget or the
+    session's broadcast threshold, whichever is larger; otherwise leave the
+    join to the planner (a shuffle join, which scales to any size).
 
     Checkpointed frames carry the size estimate of the plan they came from,
     which for anything derived from the order lines is huge, so the planner
     would never broadcast them on its own.
     """
-    threshold = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
-    if threshold > 0 and rows * DIMENSION_ROW_BYTES <= threshold:
+    conf = df.sparkSession.conf
+    threshold = _bytes(conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+    budget = max(threshold, _bytes(conf.get(DIMENSION_BUDGET_KEY, str(DEFAULT_DIMENSION_BUDGET))))
+    if threshold >= 0 and rows * estimated_row_bytes(df.schema) <= budget:
         return F.broadcast(df)
     return df
 
