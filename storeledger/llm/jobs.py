@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.byte_bpe import encode_texts
+from storeledger.llm.jaccard import similar_documents
 from storeledger.llm.line_dedup import dedupe_lines
 from storeledger.llm.mixing import mix_sources, source_key
 from storeledger.llm.neighbours import nearest_neighbours
@@ -66,3 +67,8 @@ def vector_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without repeated line runs: doc_id, text, lines, lines_removed."""
     return dedupe_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "lines", "lines_removed")
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share nine tenths of their word triples: doc_id, n_shingles, component_id."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
