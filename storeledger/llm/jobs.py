@@ -14,6 +14,7 @@ from storeledger.llm.jaccard import similar_documents
 from storeledger.llm.line_dedup import dedupe_lines
 from storeledger.llm.mixing import mix_sources, source_key
 from storeledger.llm.neighbours import nearest_neighbours
+from storeledger.llm.passages import remove_repeats
 from storeledger.llm.quality import score_quality
 from storeledger.llm.token_counts import count_tokens
 from storeledger.llm.toxicity import score_toxicity
@@ -72,3 +73,9 @@ def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share nine tenths of their word triples: doc_id, n_shingles, component_id."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without passages of 35 words that occur again: doc_id, n_words, n_removed, kept_sha256."""
+    kept = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
