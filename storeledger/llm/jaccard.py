@@ -24,7 +24,7 @@ from storeledger.llm.text import hash_shingles, hash_words, mix, signed, text_sl
 from storeledger.session import ensure_checkpoint_dir
 
 _U = np.uint64
-_SPARE = 2
+_SPARE = 1.3
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -55,7 +55,7 @@ def _ranges(n: int, percent: int) -> tuple[tuple[int, int, int], ...]:
     while low <= n:
         high = low * 100 // percent + 1
         differ = (high - 1) * (100 - percent) // percent
-        classes.append((len(classes), differ, differ + 1 + _SPARE))
+        classes.append((len(classes), differ, int(_SPARE * differ) + 3))
         low = high
     return tuple(c for c in classes[-2:] if c[1])
 
@@ -71,6 +71,13 @@ def range_names(shingles: np.ndarray, percent: int) -> np.ndarray:
             # So few ranges hold anything that two sets may agree in empty ones only.
             empty = np.setdiff1d(np.arange(ranges, dtype=_U), filled)
             sums, filled = np.append(sums, np.zeros(len(empty), dtype=_U)), np.append(filled, empty)
+        else:
+            # Full ranges say more. Leaving out the emptier ones is safe while more ranges
+            # than may differ remain: of two sets, the one that leaves out more still has
+            # a range in common with the other, which keeps all ranges as full as that.
+            held = np.diff(np.append(starts, len(shingles)))
+            full = held >= np.partition(held, len(held) - differ - 1)[len(held) - differ - 1]
+            sums, filled = sums[full], filled[full]
         out.append(mix(sums + mix(filled + _U(number << 32))))
     return np.concatenate(out) if out else shingles[:0]
 
