@@ -72,11 +72,11 @@ def range_names(shingles: np.ndarray, percent: int) -> np.ndarray:
             empty = np.setdiff1d(np.arange(ranges, dtype=_U), filled)
             sums, filled = np.append(sums, np.zeros(len(empty), dtype=_U)), np.append(filled, empty)
         else:
-            # Full ranges say more. Leaving out the emptier ones is safe while more ranges
-            # than may differ remain: of two sets, the one that leaves out more still has
-            # a range in common with the other, which keeps all ranges as full as that.
+            # Full ranges say more, so only the fullest go out, one more than may differ
+            # (equally full ones by their content). Of two similar sets, the one whose
+            # bar is higher has one of these in common with the other, which passes both.
             held = np.diff(np.append(starts, len(shingles)))
-            full = held >= np.partition(held, len(held) - differ - 1)[len(held) - differ - 1]
+            full = np.lexsort((mix(sums), held))[len(held) - differ - 1 :]
             sums, filled = sums[full], filled[full]
         out.append(mix(sums + mix(filled + _U(number << 32))))
     return np.concatenate(out) if out else shingles[:0]
@@ -164,21 +164,33 @@ def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), dtype=_U) for x in column]
 
 
-def _join_clusters(sets: DataFrame, percent: int, size: int) -> DataFrame:
-    """Links (a, b) within clusters of ``sets`` (cluster, n, name, shingles), where n is the cluster's size.
-
-    A cluster above ``size`` sets is first compared with one of its sets. What is linked
-    to it needs no second look, and only the rest is compared with the whole cluster,
-    in blocks, so that neither a task nor the work grows with the square of a cluster.
-    """
-    packed = "cluster long, name long, shingles binary"
+def _join(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links (a, b) among the sets of a group; those marked as asking look for partners among all."""
 
     def join(rows: pa.Table) -> pa.Table:
-        rows = rows.append_column("first", pa.compute.invert(rows["asking"])).sort_by([("first", "ascending"), ("name", "ascending")])
-        asking = int(pa.compute.sum(rows["asking"]).as_py() or 0)
-        a, b = join_sets(rows["name"].to_numpy(), _unpack(rows["shingles"]), range(asking), percent)
+        names, asking = rows["name"].to_numpy(), rows["asking"].to_numpy()
+        # Asking sets come first; a set that came more than once is taken once.
+        order = np.lexsort((names, ~asking))
+        order = order[np.sort(np.unique(names[order], return_index=True)[1])]
+        a, b = join_sets(names[order], _unpack(rows["shingles"].take(pa.array(order))), range(int(asking[order].sum())), percent)
         return pa.table({"a": a, "b": b})
 
+    return join
+
+
+def _join_small(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within clusters of bounded size."""
+    return sets.withColumn("asking", F.lit(True)).groupBy("cluster").applyInArrow(_join(percent), "a long, b long")
+
+
+def _join_large(sets: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links (a, b) within clusters of any size, by tasks of about ``size`` sets.
+
+    A cluster is first compared with one of its sets. What is linked to that needs no
+    second look, and only the rest is compared with the whole cluster, in blocks, so
+    that a cluster of near copies takes work in proportion to its size.
+    """
+
     def with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -188,19 +200,17 @@ def _join_clusters(sets: DataFrame, percent: int, size: int) -> DataFrame:
             columns = [batch.column(c) for c in ("cluster", "name", "shingles")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(linked, pa.bool_())], ["cluster", "name", "shingles", "linked"])
 
-    small = sets.where(F.col("n") <= size).select("cluster", F.lit(0).alias("block"), F.lit(0).alias("part"), "name", "shingles", F.lit(True).alias("asking"))
-    large = sets.where(F.col("n") > size)
-    first = large.where("name = cluster").select("cluster", F.col("shingles").alias("first"))
-    compared = large.join(first, "cluster").mapInArrow(with_first, f"{packed}, linked boolean").checkpoint()
+    first = sets.where("name = cluster").select("cluster", F.col("shingles").alias("first"))
+    compared = sets.join(first, "cluster").mapInArrow(with_first, "cluster long, name long, shingles binary, linked boolean").checkpoint()
     links = compared.where("linked AND name != cluster").select(F.col("name").alias("a"), F.col("cluster").alias("b"))
-    blocks = compared.groupBy("cluster").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"), F.ceil(F.count_if(~F.col("linked")) / size).cast("int").alias("parts")).where("parts > 0")
-    dealt = compared.join(blocks, "cluster")
+    blocks, parts = (F.ceil(n / size).cast("int") for n in (F.count("*"), F.count_if(~F.col("linked"))))
+    blocks = compared.groupBy("cluster").agg(blocks.alias("blocks"), parts.alias("parts"))
+    dealt = compared.join(blocks.where("parts > 0"), "cluster")
     block, part = (F.pmod(F.xxhash64("name"), F.col(c)).cast("int") for c in ("blocks", "parts"))
-    every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
-    members = dealt.select("cluster", block.alias("block"), every("parts").alias("part"), "name", "shingles", F.lit(False).alias("asking"))
-    asking = dealt.where("NOT linked").select("cluster", every("blocks").alias("block"), part.alias("part"), "name", "shingles", F.lit(True).alias("asking"))
-    groups = small.unionByName(members).unionByName(asking).groupBy("cluster", "block", "part")
-    return groups.applyInArrow(join, "a long, b long").union(links)
+    every_block, every_part = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("blocks", "parts"))
+    members = dealt.select("cluster", block.alias("block"), every_part.alias("part"), "name", "shingles", F.lit(False).alias("asking"))
+    asking = dealt.where("NOT linked").select("cluster", every_block.alias("block"), part.alias("part"), "name", "shingles", F.lit(True).alias("asking"))
+    return members.unionByName(asking).groupBy("cluster", "block", "part").applyInArrow(_join(percent), "a long, b long").union(links)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, percent: int = 90, cluster_size: int = 1000) -> DataFrame:
@@ -227,7 +237,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     if table is not None:
                         key = key[possible(table.value, key)]
                     if len(key):
-                        names.append(np.full(len(key), set_name(shingles)))
+                        # To see whether a range has two sets, half a name is enough if it differs by range.
+                        names.append(np.full(len(key), set_name(shingles)) if table is not None else mix(key ^ set_name(shingles)) >> _U(33))
                         keys.append(key)
                         n += len(key)
                     if n > 1 << 18:
@@ -238,25 +249,35 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
         return rows.select("text").mapInArrow(run, "key long, name long")
 
-    shared = ranges(None).groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most")).where("least < most").select("key", "least").checkpoint()
-    again = ranges(key_filter(shared, "key")).distinct().join(shared, "key")
+    tag = F.col("name").cast("int")
+    shared = ranges(None).groupBy("key").agg(F.min(tag).alias("least"), F.max(tag).alias("most")).where("least < most").select("key").checkpoint()
+    again = ranges(key_filter(shared, "key")).distinct().join(shared, "key").checkpoint()
+    again = again.join(again.groupBy("key").agg(F.min("name").alias("least")), "key")
     candidates = connected_components(again.select(F.col("name").alias("a"), F.col("least").alias("b")))
     clusters = candidates.join(candidates.groupBy("component").agg(F.count("*").alias("n")), "component")
     clusters = clusters.select(F.col("node").alias("name"), F.col("component").alias("cluster"), "n").checkpoint()
-    table = spark.sparkContext.broadcast(key_filter(clusters, "name"))
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {}
-            for shingles in shingle_sets(batch.column("text"), size):
-                name = set_name(shingles)
-                if name not in found and possible(table.value, np.array([name]))[0]:
-                    found[name] = shingles.tobytes()
-            names = signed(np.array(list(found), dtype=_U))
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(list(found.values()), pa.binary())], ["name", "shingles"])
-
-    sets = rows.select("text").mapInArrow(whole_sets, "name long, shingles binary").join(clusters, "name").dropDuplicates(["name"]).checkpoint()
-    groups = connected_components(_join_clusters(sets, percent, cluster_size))
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """(cluster, name, shingles) of the wanted sets; one may come more than once."""
+        table = spark.sparkContext.broadcast(key_filter(wanted, "name"))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = {}
+                for shingles in shingle_sets(batch.column("text"), size):
+                    name = set_name(shingles)
+                    if name not in found and possible(table.value, np.array([name]))[0]:
+                        found[name] = shingles.tobytes()
+                names = signed(np.array(list(found), dtype=_U))
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(list(found.values()), pa.binary())], ["name", "shingles"])
+
+        return rows.select("text").mapInArrow(run, "name long, shingles binary").join(wanted, "name").select("cluster", "name", "shingles")
+
+    links = _join_small(sets_of(clusters.where(F.col("n") <= cluster_size)), percent)
+    large = clusters.where(F.col("n") > cluster_size)
+    if not large.isEmpty():
+        links = links.union(_join_large(sets_of(large).dropDuplicates(["name"]).checkpoint(), percent, cluster_size))
+    groups = connected_components(links)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
