@@ -1,0 +1,94 @@
+"""Classifiers on held-out rows and vector operators against brute force; all data is made up for the tests."""
+
+from __future__ import annotations
+
+import random
+import zlib
+
+import numpy as np
+import pytest
+
+from storeledger.llm.neighbours import nearest_neighbours
+from storeledger.llm.quality import score_quality
+from storeledger.llm.toxicity import score_toxicity
+from storeledger.llm.vector_dedup import near_duplicates
+
+
+@pytest.fixture(scope="module")
+def labelled(spark):
+    """Texts of random syllables; toxic ones hold words with a stem of their own, poor ones repeat a word."""
+    rng = random.Random(3)
+
+    def word() -> str:
+        return "".join(rng.choice(["ta", "ri", "no", "ke", "su"]) for _ in range(rng.randint(1, 4)))
+
+    docs, labels = [(9000, None), (9001, "")], []
+    for i in range(900):
+        text = [word() for _ in range(rng.randint(20, 120))]
+        toxic, quality = int(i % 5 == 0), int(i % 4 != 0)
+        if toxic:
+            text[:: len(text) // 4] = [f"grblx{word()}" for _ in text[:: len(text) // 4]]
+        if not quality:
+            text = [w for w in text for _ in range(4)]
+        docs.append((i, " ".join(text)))
+        labels.append((i, toxic, quality))
+    return spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' AS score", "'x' AS id"), spark.createDataFrame([*labels, (None, 1, 1), (9001, None, None)], "doc_id long, toxic int, quality int")
+
+
+@pytest.mark.parametrize(("score", "column", "place"), [(score_toxicity, "toxic", 1), (score_quality, "quality", 2)])
+def test_held_out_rows_are_told_apart(labelled, score, column, place):
+    docs, labels = labelled
+    known = {r.doc_id: r[column] for r in labels.collect()}
+    got = {r.doc_id: r for r in score(docs, labels).collect()}
+    assert len(got) == docs.count()
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) and 0 <= r.score <= 1 for i, r in got.items())
+    held = [i for i, r in got.items() if r.held_out and known.get(i) is not None]
+    assert np.mean([got[i].predicted == known[i] for i in held]) > 0.95
+
+
+def test_without_labels_or_texts(labelled):
+    docs, labels = labelled
+    assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
+    assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
+    assert score_toxicity(docs.limit(0), labels).count() == score_quality(docs.limit(0), labels).count() == 0
+
+
+@pytest.fixture(scope="module")
+def vectors(spark):
+    """Random vectors with groups of near copies, exact copies and rows that take no part."""
+    rng = np.random.default_rng(0)
+    base = rng.standard_normal((1500, 16))
+    base[1000:1200] = base[:10].repeat(20, axis=0) + 0.02 * rng.standard_normal((200, 16))
+    base[1200:1300] = base[7]
+    odd = [(1500, None), (1501, [0.0] * 16), (1502, [float("nan")] * 16), (1503, [None] * 16), (1504, [1.0] * 3)]
+    return base, spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)] + odd, "vec_id long, embedding array<double>").selectExpr("*", "1 AS part", "1 AS id")
+
+
+def test_nearest_neighbours_reach_the_recall_with_exact_distances(vectors):
+    base, rows = vectors
+    got: dict[int, list] = {}
+    for r in nearest_neighbours(rows, rows.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    hits = 0
+    for q, found in got.items():
+        gaps = np.sqrt(((base - base[q]) ** 2).sum(1))
+        assert [s for _, s in found] == pytest.approx(gaps[[i for i, _ in found]].tolist(), abs=1e-12)
+        gaps[q] = np.inf
+        hits += len({i for i, _ in found} & set(np.lexsort((np.arange(len(base)), gaps))[:10].tolist()))
+    assert len(got) == 150 and hits >= 0.9 * 1500
+
+
+def test_near_duplicate_vectors_equal_all_pairs(vectors):
+    base, rows = vectors
+    unit = base / np.linalg.norm(base, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    root = np.arange(len(base))
+    for _ in range(20):
+        root = np.minimum(root, np.where(linked, root, len(base)).min(1))
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicates(rows, visits=64).collect()}
+    assert got == {i: (int(linked[i].sum()), int(root[i]), root[i] == i) for i in range(len(base))} | {i: (0, i, True) for i in range(1500, 1505)}
+
+
+def test_empty_vectors(vectors):
+    assert nearest_neighbours(vectors[1].limit(0), vectors[1]).count() == near_duplicates(vectors[1].limit(0)).count() == 0
