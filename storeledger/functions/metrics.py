@@ -36,6 +36,12 @@ def exact_sum(c, scale: int = 6) -> Column:
 
     Summing doubles directly depends on the order rows meet in a shuffle, so the
     same data could give a different last bit on every run. Summing as a
-    decimal is associative, which makes the result reproducible.
+    decimal is associative, which makes the result reproducible. Values too large
+    for that (a mistyped ``1e33``, say) are summed apart as doubles instead of
+    stopping the job.
     """
-    return F.sum(as_col(c).cast(f"decimal(38,{scale})")).cast("double")
+    value = as_col(c).cast("double")
+    fits = F.abs(value) < 1e24
+    exact = F.sum(F.when(fits, value).cast(f"decimal(38,{scale})")).cast("double")
+    rest = F.sum(F.when(~fits, value))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)

@@ -46,12 +46,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster's setting is always used when present. Only when it is unset
-    (a local test session) is a fresh local folder, or ``fallback``, set.
+    (a local test session) is a fresh local folder, or ``fallback``, set; on a
+    cluster an unset folder is an error, since executors could not share it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not fallback and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = fallback or tempfile.mkdtemp(prefix="storeledger-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
