@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.key_filter import key_filter, possible
-from storeledger.llm.text import hash_shingles, hash_words, mix, signed, text_slices
+from storeledger.llm.text import hash_shingles, hash_stretches, hash_words, mix, signed, text_slices
 from storeledger.session import ensure_checkpoint_dir
 
 _U = np.uint64
@@ -158,7 +158,9 @@ def _repeats(passages: DataFrame, window: int, shard: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, words in enumerate(batch.column("words")):
-                hashes = signed(hash_shingles(np.frombuffer(words.as_py(), dtype=_U), window))
+                words = np.frombuffer(words.as_py(), dtype=_U)
+                starts = np.arange(len(words) - window + 1)
+                hashes = signed(hash_stretches(words, starts, starts + window))
                 columns = [pa.array(np.full(len(hashes), batch.column(c)[i].as_py())) for c in ("anchor", "passage", "places")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes)], ["anchor", "passage", "places", "start", "hash"])
 
@@ -211,7 +213,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 wanted = np.flatnonzero(possible(table.value, anchor) & ~known[text])
                 anchor, text, begin, end = anchor[wanted], text[wanted], begin[wanted], end[wanted]
                 found = [words[a : b + window] for a, b in zip(begin.tolist(), end.tolist())]
-                hashed = np.array([mix(hash_shingles(x, len(x)) + _U(len(x)))[0] for x in found], dtype=_U)
+                hashed = hash_stretches(words, begin, end + window)
                 columns = [signed(anchor), signed(hashed), names[lo + text], (begin - first[text]).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([x.tobytes() for x in found], pa.binary())], ["anchor", "passage", "name", "at", "words"])
             if len(seen) > 1_000_000:

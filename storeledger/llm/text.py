@@ -119,6 +119,14 @@ def hash_shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def hash_stretches(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to its stop, in a few steps for all stretches of any length."""
+    n = len(hashes)
+    sums = np.zeros(n + 1, dtype=_U)
+    np.cumsum(hashes * _powers(_BASE, n + 1)[:n], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, n + 1)[starts] + (stops - starts).astype(_U))
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """Reinterpret 64-bit hashes as Spark's signed longs."""
     return x.view(np.int64)
