@@ -220,7 +220,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 seen.clear()
 
     places = rows.select("name", "text").mapInArrow(passages, "anchor long, passage long, name long, at int, words binary")
-    places = places.join(shared, "anchor").dropDuplicates(["anchor", "name", "at"]).checkpoint()
+    # Copies go before the join, so that the join may deal the rows of a frequent anchor to several tasks.
+    places = places.dropDuplicates(["anchor", "name", "at"]).join(shared, "anchor").checkpoint()
     distinct = places.groupBy("anchor", "passage").agg(F.count("*").alias("places"), F.first("words").alias("words"))
     spans = places.select("anchor", "passage", "name", "at").join(_repeats(distinct, window, shard), ["anchor", "passage"])
     spans = spans.select("name", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
