@@ -68,8 +68,11 @@ _CANONICAL_REWRITES = [
     (r"^-0$", "0"),  # negative zero
 ]
 
-# A decimal number written with an exponent.
-EXPONENT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
+# A decimal number written with an exponent: sign, whole digits, fraction digits, exponent.
+EXPONENT_PATTERN = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)$"
+
+# Exponents beyond this are no product numbers; such text is kept as it is.
+MAX_EXPONENT = 1000
 
 
 def _canonical_plain(s: Column) -> Column:
@@ -78,23 +81,34 @@ def _canonical_plain(s: Column) -> Column:
     return s
 
 
+def _expand_exponent(s: Column) -> Column:
+    """A decimal number with an exponent, written out by moving its point; null for other text."""
+    sign, whole, fraction, exponent = (F.regexp_extract(s, EXPONENT_PATTERN, i) for i in range(1, 5))
+    exponent = exponent.try_cast("int")
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + exponent
+    # Zeros fill up the digits on the side where the point leaves them.
+    zeros_before = F.repeat(F.lit("0"), F.greatest(-point, F.lit(0)))
+    zeros_after = F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0)))
+    filled = F.concat(zeros_before, digits, zeros_after)
+    at = F.greatest(point, F.lit(0))
+    written = F.concat(sign, F.lit("0"), F.substr(filled, F.lit(1), at), F.lit("."), F.substr(filled, at + 1))
+    return F.when(exponent.between(-MAX_EXPONENT, MAX_EXPONENT), written)
+
+
 def normalize_id(c) -> Column:
     """Canonical product ID used by every join on products.
 
     Null becomes ``''``; surrounding Unicode white space is stripped; a decimal
     number is rewritten exactly (``1001.0`` → ``1001``, ``007`` → ``7``,
     ``12.50`` → ``12.5``, ``1e3`` → ``1000``) and any other text is kept as
-    stripped. Plain decimals of any length are rewritten as text, so nothing
-    is rounded; numbers with an exponent are expanded through a
-    ``decimal(38,18)`` and kept as text when they do not fit it. Applying it
-    twice gives the same result as once.
+    stripped. Numbers of any length are rewritten as text, so nothing is
+    rounded; one with an exponent beyond ``MAX_EXPONENT`` is kept as text.
+    Applying it twice gives the same result as once.
     """
     s = strip_unicode(c)
-    plain = _canonical_plain(s)
-    expanded = _canonical_plain(plain.try_cast("decimal(38,18)").cast("string"))
-    with_exponent = F.when(
-        plain.rlike(EXPONENT_PATTERN) & expanded.isNotNull() & ~expanded.contains("E"), expanded
-    ).otherwise(plain)
+    with_exponent = F.when(s.rlike(EXPONENT_PATTERN), F.coalesce(_canonical_plain(_expand_exponent(s)), s))
+    with_exponent = with_exponent.otherwise(_canonical_plain(s))
     # Fast path: text that already is a canonical integer round-trips through
     # a bigint unchanged and skips the rewrites.
     # Other text that is no decimal number skips them too.

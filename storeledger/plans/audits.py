@@ -208,8 +208,11 @@ def order_duplicate_audit(ledger: Ledger) -> DataFrame:
 
 def match_audit(ledger: Ledger, samples: int = SAMPLE_KEYS) -> DataFrame:
     """Per batch: option rows, exact matches, the fallback decision and final
-    matches, with a few sample keys of each side when nothing matched."""
-    d = ledger.fallback
+    matches, with a few sample keys of each side when nothing matched.
+
+    A ready batch without any option row counts 0 rows."""
+    d = ledger.pairing.select(*BATCH).join(ledger.fallback, BATCH, "left")
+    d = d.na.fill(0, ["rows", "exact_matched", "alt_matched"]).na.fill(False, ["fallback_used"])
     unmatched = d.where(F.col("exact_matched") == 0).select(*BATCH)
     ids = ledger.summary.join(unmatched, BATCH, "left_semi").select(*BATCH, "product_id").distinct()
     rank = F.row_number().over(Window.partitionBy(*BATCH).orderBy("product_id"))

@@ -125,25 +125,27 @@ def refund_risk_model(ledger: Ledger, model_dir: str | None = None, train_end: d
 
 def demand_forecast(ledger: Ledger, weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Next week's units per store and product: the mean weekly units of the
-    last ``weeks`` weeks of data (weeks without sales count as 0).
+    last ``weeks`` complete weeks (weeks without sales count as 0).
 
-    ``forecast_week`` is the Monday after the last week in the reports.
+    ``forecast_week`` is the Monday after the last week in the reports. That
+    week counts only if the reports reach its Sunday. Every product that a store
+    ever sold has a row.
     """
     weekly = (
         ledger.store_report.withColumn("week_start", week_start("report_date"))
         .groupBy("store", "product_id", "week_start")
-        .agg(exact_sum("quantity").alias("units"))
+        .agg(exact_sum("quantity").alias("units"), F.max("report_date").alias("last_day"))
     )
-    last = weekly.agg(F.max("week_start").alias("last_week"))
-    recent = weekly.join(F.broadcast(last), how="cross").where(
-        F.col("week_start") > F.date_sub("last_week", 7 * weeks)
+    last = weekly.agg(F.max("last_day").alias("last_day")).select(
+        F.date_add(week_start("last_day"), 7).alias("forecast_week"),
+        week_start(F.date_add("last_day", 1)).alias("end"),
     )
-    return recent.groupBy("store", "product_id", "last_week").agg(
-        (F.sum("units") / F.lit(float(weeks))).alias("forecast_units"),
-        F.count("*").alias("weeks_with_sales"),
-    ).select(
-        "store", "product_id", F.date_add("last_week", 7).alias("forecast_week"),
-        "forecast_units", "weeks_with_sales",
+    counts = (F.col("week_start") < F.col("end")) & (F.col("week_start") >= F.date_sub("end", 7 * weeks))
+    return weekly.drop("last_day").join(F.broadcast(last), how="cross").groupBy(
+        "store", "product_id", "forecast_week"
+    ).agg(
+        (F.sum(F.when(counts, F.col("units")).otherwise(0.0)) / F.lit(float(weeks))).alias("forecast_units"),
+        F.count_if(counts).alias("weeks_with_sales"),
     )
 
 

@@ -38,13 +38,23 @@ def _value_key() -> Column:
     return expr
 
 
+def _parse_whole(text: Column) -> Column:
+    """The text as one JSON value; null if it is none or if more follows it.
+
+    The parser ignores what comes after the first value. In a list with a last
+    item of our own, more text breaks the list or shifts that item.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == "end", F.try_parse_json(text))
+
+
 def parse_rule_entries(rule_entries: DataFrame) -> DataFrame:
     """Every entry with its parsed fields, ``valid`` flag and reject ``reason``.
 
     Reasons, first that applies: not_json, not_object, missing_key, bad_date,
     bad_value.
     """
-    v = F.try_parse_json("entry_json")
+    v = _parse_whole(F.col("entry_json"))
     df = rule_entries.select(
         "entry_id", "rule_file", "seq", v.alias("v"), _value_key().alias("value_key")
     )
