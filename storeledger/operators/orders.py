@@ -54,7 +54,7 @@ def conform_order_lines(order_lines: DataFrame, files: DataFrame, extra=()) -> D
     ``files`` has one row per usable file: ``file_id``, ``store``,
     ``report_date`` and the layout columns of
     :func:`storeledger.sources.landing.file_layouts`. Repeated rows stay.
-    ``extra`` names raw order_lines columns to carry along unchanged.
+    ``extra`` names other columns of either to carry along unchanged.
     """
     lines = order_lines.join(files, "file_id")
     product_id = normalize_id(_cell_of(F.col("id_header"), ID_HEADERS))
@@ -82,7 +82,7 @@ def conform_order_lines(order_lines: DataFrame, files: DataFrame, extra=()) -> D
     return conformed.select(*CONFORMED_COLUMNS, *extra)
 
 
-def option_summary(lines: DataFrame) -> DataFrame:
+def option_summary(lines: DataFrame, scope=()) -> DataFrame:
     """Units and refunded units per batch and (product_id, product_name, option).
 
     Lines without a product name are left out, as the reports do; they still
@@ -90,7 +90,7 @@ def option_summary(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.where(F.col("product_name").isNotNull())
-        .groupBy(*OPTION_KEYS)
+        .groupBy(*scope, *OPTION_KEYS)
         .agg(
             exact_sum("quantity").alias("quantity"),
             exact_sum("refund_quantity").alias("refund_quantity"),
@@ -98,7 +98,7 @@ def option_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_counts(lines: DataFrame) -> DataFrame:
+def order_counts(lines: DataFrame, scope=()) -> DataFrame:
     """Distinct order lines and distinct refunded order lines per batch and
     (product_id, option).
 
@@ -107,7 +107,7 @@ def order_counts(lines: DataFrame) -> DataFrame:
     over many tasks, and partial aggregation removes repeats before each
     shuffle.
     """
-    keys = BATCH_KEYS + ["product_id", "option"]
+    keys = [*scope, *BATCH_KEYS, "product_id", "option"]
     per_line = (
         lines.where(F.col("order_line_id").isNotNull())
         .groupBy(*keys, "order_line_id")

@@ -18,23 +18,24 @@ BATCH_KEYS = ["store", "report_date"]
 PRICE_FIELDS = ["unit_price", "margin_rate", "seed_unit_cost", "is_rep"]
 
 
-def match_catalog(summary: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_catalog(summary: DataFrame, catalog: DataFrame, scope=()) -> DataFrame:
     """Attach the exact and the fallback catalog match as structs ``exact``
-    and ``alt`` (null when the key is not in the catalog)."""
+    and ``alt`` (null when the key is not in the catalog). ``scope`` names
+    columns that keep independent catalogs apart."""
     exact = catalog.select(
-        "product_id", "option", F.struct(*PRICE_FIELDS).alias("exact")
+        *scope, "product_id", "option", F.struct(*PRICE_FIELDS).alias("exact")
     )
     alt = catalog.where(F.col("option") == "").select(
-        "product_id", F.struct(*PRICE_FIELDS).alias("alt")
+        *scope, "product_id", F.struct(*PRICE_FIELDS).alias("alt")
     )
-    return summary.join(exact, ["product_id", "option"], "left").join(alt, "product_id", "left")
+    return summary.join(exact, [*scope, "product_id", "option"], "left").join(alt, [*scope, "product_id"], "left")
 
 
-def fallback_decisions(matched: DataFrame) -> DataFrame:
+def fallback_decisions(matched: DataFrame, scope=()) -> DataFrame:
     """Per batch: option rows, exact and fallback match counts, and whether
     the fallback is used."""
     return (
-        matched.groupBy(*BATCH_KEYS)
+        matched.groupBy(*scope, *BATCH_KEYS)
         .agg(
             F.count("*").alias("rows"),
             F.count("exact.margin_rate").alias("exact_matched"),
@@ -46,12 +47,12 @@ def fallback_decisions(matched: DataFrame) -> DataFrame:
     )
 
 
-def apply_pricing(matched: DataFrame, decisions: DataFrame) -> DataFrame:
+def apply_pricing(matched: DataFrame, decisions: DataFrame, scope=()) -> DataFrame:
     """Choose the exact or fallback match per batch; unmatched prices become 0
     and the representative flag false. Adds ``priced`` (a margin rate was
     found) before the defaults are filled in."""
     chosen = F.when(F.col("fallback_used"), F.col("alt")).otherwise(F.col("exact"))
-    df = matched.join(decisions.select(*BATCH_KEYS, "fallback_used"), BATCH_KEYS).withColumn(
+    df = matched.join(decisions.select(*scope, *BATCH_KEYS, "fallback_used"), [*scope, *BATCH_KEYS]).withColumn(
         "chosen", chosen
     )
     return df.select(

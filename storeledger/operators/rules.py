@@ -24,7 +24,7 @@ def _pick(rule_file: str, precedence: str):
 
 
 def resolve_rule_values(
-    keys: DataFrame, rules: DataFrame, day_col: str = "report_date", precedence: str = "first"
+    keys: DataFrame, rules: DataFrame, day_col: str = "report_date", precedence: str = "first", scope=()
 ) -> DataFrame:
     """Reward and seed count in force for each ``(product_id, day)`` of ``keys``.
 
@@ -32,23 +32,25 @@ def resolve_rule_values(
     ``end_date``, ``value``; both ends are inclusive. The join is an equi-join
     on ``product_id`` with the date range as a residual condition; the
     aggregation afterwards is keyed by product and day, so partial aggregation
-    spreads a product with many days over many tasks.
+    spreads a product with many days over many tasks. ``scope`` names columns
+    that keep independent rule files apart.
     """
     if precedence not in ("first", "last"):
         raise ValueError("precedence must be 'first' or 'last'")
-    k = keys.select("product_id", day_col).distinct().alias("k")
-    r = rules.select("rule_file", "seq", "product_id", "start_date", "end_date", "value").alias("r")
-    cond = (F.col("k.product_id") == F.col("r.product_id")) & F.col(f"k.{day_col}").between(
-        F.col("r.start_date"), F.col("r.end_date")
-    )
+    owner = [*scope, "product_id"]
+    k = keys.select(*owner, day_col).distinct().alias("k")
+    r = rules.select("rule_file", "seq", *owner, "start_date", "end_date", "value").alias("r")
+    cond = F.col(f"k.{day_col}").between(F.col("r.start_date"), F.col("r.end_date"))
+    for c in owner:
+        cond &= F.col(f"k.{c}") == F.col(f"r.{c}")
     joined = k.join(r, cond, "left").select(
-        F.col("k.product_id").alias("product_id"),
+        *[F.col(f"k.{c}").alias(c) for c in owner],
         F.col(f"k.{day_col}").alias(day_col),
         "r.rule_file",
         "r.seq",
         "r.value",
     )
-    return joined.groupBy("product_id", day_col).agg(
+    return joined.groupBy(*owner, day_col).agg(
         _pick(REWARD_FILE, precedence).alias("reward"),
         _pick(SEED_FILE, precedence).alias("seed_count"),
     )

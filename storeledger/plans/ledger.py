@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators.metrics import STORE_REPORT_COLUMNS, report_metrics
@@ -113,11 +113,12 @@ class Ledger:
         spark: SparkSession,
         tables_dir: str | None = None,
         *,
-        root: str = "/landing",
+        root: str | Column = "/landing",
         checkpoint: bool = True,
         file_choice: str = "latest",
         files_with_rows: DataFrame | None = None,
         line_files: list | None = None,
+        scope=(),
         **tables: DataFrame,
     ):
         self.spark = spark
@@ -132,6 +133,9 @@ class Ledger:
         # Restrict the order lines to these files with a filter Parquet can
         # push down (row groups of other files are skipped).
         self.line_files = line_files
+        # Columns of export_files, catalog_rows and rule_entries that keep
+        # independent sellers apart; each is then reported on alone.
+        self.scope = list(scope)
         self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
@@ -195,7 +199,7 @@ class Ledger:
     def batches(self) -> DataFrame:
         """Ready batches with their latest and earliest usable order file."""
         # At most one row per file, so the file count bounds its size.
-        batches = landing.ready_batches(self.files)
+        batches = landing.ready_batches(self.files, self.scope)
         return broadcast_if_small(batches, self.file_rows) if self.checkpoint else batches
 
     @cached_property
@@ -206,7 +210,7 @@ class Ledger:
     def current_files(self) -> DataFrame:
         """One row per batch's current order file with its layout."""
         return self.materialize(
-            self.batches.select(F.col(self._file_column).alias("file_id"), "store", "report_date").join(
+            self.batches.select(F.col(self._file_column).alias("file_id"), *self.scope, "store", "report_date").join(
                 self.files.select("file_id", *LAYOUT_COLUMNS), "file_id"
             )
         )
@@ -234,7 +238,7 @@ class Ledger:
     @cached_property
     def current_lines(self) -> DataFrame:
         """Conformed lines of every ready batch's current order file."""
-        return conform_order_lines(self.table("order_lines"), self.current_files)
+        return conform_order_lines(self.table("order_lines"), self.current_files, extra=self.scope)
 
     # ---- catalog and rules ----------------------------------------------
     @cached_property
@@ -243,19 +247,19 @@ class Ledger:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return catalog_src.catalog_load(self.table("catalog_rows"))
+        return catalog_src.catalog_load(self.table("catalog_rows"), self.scope)
 
     @cached_property
     def rep_prices(self) -> DataFrame:
-        return catalog_src.rep_price_lookup(self.table("catalog_rows"))
+        return catalog_src.rep_price_lookup(self.table("catalog_rows"), self.scope)
 
     @cached_property
     def parsed_rules(self) -> DataFrame:
-        return rules_src.parse_rule_entries(self.table("rule_entries"))
+        return rules_src.parse_rule_entries(self.table("rule_entries"), self.scope)
 
     @cached_property
     def rules(self) -> DataFrame:
-        return self.parsed_rules.where("valid").select(*rules_src.RULE_COLUMNS)
+        return self.parsed_rules.where("valid").select(*self.scope, *rules_src.RULE_COLUMNS)
 
     # ---- store report ---------------------------------------------------
     @cached_property
@@ -263,47 +267,47 @@ class Ledger:
         """Option summary rows (the report grain), stored once: the catalog
         match, the per-batch fallback decision and the rule lookup all read
         it, and it is much smaller than the lines it comes from."""
-        return self.materialize(option_summary(self.current_lines), dimension=False)
+        return self.materialize(option_summary(self.current_lines, self.scope), dimension=False)
 
     @cached_property
     def matched(self) -> DataFrame:
-        return match_catalog(self.summary, self.catalog)
+        return match_catalog(self.summary, self.catalog, self.scope)
 
     @cached_property
     def fallback(self) -> DataFrame:
-        return fallback_decisions(self.matched)
+        return fallback_decisions(self.matched, self.scope)
 
     @cached_property
     def priced(self) -> DataFrame:
-        return apply_pricing(self.matched, self.fallback)
+        return apply_pricing(self.matched, self.fallback, self.scope)
 
     @cached_property
     def store_report_flagged(self) -> DataFrame:
         """The store report plus ``priced`` (whether a margin rate was found)."""
         return build_store_report(
-            self.priced, self.rep_prices, self.summary_rule_values, order_counts(self.current_lines),
-            keep=["priced"],
+            self.priced, self.rep_prices, self.summary_rule_values, order_counts(self.current_lines, self.scope),
+            keep=["priced"], scope=self.scope,
         )
 
     @cached_property
     def store_report(self) -> DataFrame:
-        return self.store_report_flagged.select(*STORE_REPORT_COLUMNS)
+        return self.store_report_flagged.select(*self.scope, *STORE_REPORT_COLUMNS)
 
     @cached_property
     def summary_rule_values(self) -> DataFrame:
         """Rule values only for the product-days that have report rows."""
-        return resolve_rule_values(self.summary, self.rules)
+        return resolve_rule_values(self.summary, self.rules, scope=self.scope)
 
 
 def build_store_report(
-    priced: DataFrame, rep_prices: DataFrame, rule_values: DataFrame, counts: DataFrame, keep=()
+    priced: DataFrame, rep_prices: DataFrame, rule_values: DataFrame, counts: DataFrame, keep=(), scope=()
 ) -> DataFrame:
     """Assemble the store report from priced option rows, representative
     prices, resolved rule values and order counts."""
     df = (
-        priced.join(rep_prices.select("product_id", "rep_price"), "product_id", "left")
-        .join(rule_values, ["product_id", "report_date"], "left")
-        .join(counts, ["store", "report_date", "product_id", "option"], "left")
+        priced.join(rep_prices.select(*scope, "product_id", "rep_price"), [*scope, "product_id"], "left")
+        .join(rule_values, [*scope, "product_id", "report_date"], "left")
+        .join(counts, [*scope, "store", "report_date", "product_id", "option"], "left")
     )
     rep = F.col("is_rep")
     zero = F.lit(0).cast("bigint")
@@ -316,4 +320,4 @@ def build_store_report(
             "refund_count": F.coalesce(F.col("refund_count"), zero),
         }
     )
-    return report_metrics(df).select(*STORE_REPORT_COLUMNS, *keep)
+    return report_metrics(df).select(*scope, *STORE_REPORT_COLUMNS, *keep)

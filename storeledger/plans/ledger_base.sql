@@ -38,9 +38,9 @@ files AS (
            CASE WHEN a.headers IS NULL THEN 'unreadable'
                 WHEN NOT (list_contains(a.headers, '상품번호') OR list_contains(a.headers, '상품ID')) THEN 'no_id_column'
                 WHEN r.file_id IS NULL THEN 'empty' END END AS reject_reason,
-         list_filter(a.headers, lambda h: h IN ('상품번호', '상품ID'))[1] AS id_header,
-         list_filter(a.headers, lambda h: h IN ('수량', '결제수량', '주문수량', '상품수량', '결제상품수량'))[1] AS qty_header,
-         list_filter(a.headers, lambda h: h IN ('클레임상태', '상태', '주문상태', '처리상태', '배송상태', '주문처리상태', '결제상태'))[1] AS status_header,
+         list_filter(['상품번호', '상품ID'], lambda h: list_contains(a.headers, h))[1] AS id_header,
+         list_filter(['수량', '결제수량', '주문수량', '상품수량', '결제상품수량'], lambda h: list_contains(a.headers, h))[1] AS qty_header,
+         list_filter(['클레임상태', '상태', '주문상태', '처리상태', '배송상태', '주문처리상태', '결제상태'], lambda h: list_contains(a.headers, h))[1] AS status_header,
          list_contains(a.headers, '상품명') AS has_name,
          list_contains(a.headers, '옵션정보') AS has_option,
          list_contains(a.headers, '상품주문번호') AS has_line_no

@@ -24,12 +24,13 @@ CATALOG_COLUMNS = [
 ]
 
 
-def conform_catalog(catalog_rows: DataFrame) -> DataFrame:
+def conform_catalog(catalog_rows: DataFrame, scope=()) -> DataFrame:
     """Typed catalog rows, one per sheet row, duplicates kept.
 
     Raises ``ValueError`` when a required column is missing. A missing option
     column means every row is option-less; a missing flag column means no row
-    is representative; a missing unit-cost column means cost 0.
+    is representative; a missing unit-cost column means cost 0. ``scope`` names
+    columns that keep several catalogs in one table apart.
     """
     require_columns(catalog_rows, REQUIRED_CATALOG_COLUMNS, "catalog")
     cols = set(catalog_rows.columns)
@@ -37,6 +38,7 @@ def conform_catalog(catalog_rows: DataFrame) -> DataFrame:
     flag = F.col("rep_flag") if "rep_flag" in cols else F.lit(None).cast("string")
     seed = F.col("seed_unit_cost") if "seed_unit_cost" in cols else F.lit(None).cast("string")
     return catalog_rows.select(
+        *scope,
         normalize_id("product_no").alias("product_id"),
         normalize_option(option).alias("option"),
         F.col("product_name"),
@@ -48,23 +50,23 @@ def conform_catalog(catalog_rows: DataFrame) -> DataFrame:
     )
 
 
-def catalog_load(catalog_rows: DataFrame) -> DataFrame:
+def catalog_load(catalog_rows: DataFrame, scope=()) -> DataFrame:
     """One priced row per (product_id, option): the row with the smallest row_no."""
-    rows = conform_catalog(catalog_rows)
+    rows = conform_catalog(catalog_rows, scope)
     fields = [c for c in CATALOG_COLUMNS if c not in ("product_id", "option")]
     first = F.min_by(F.struct(*fields), "row_no").alias("first")
-    return rows.groupBy("product_id", "option").agg(first).select(
-        "product_id", "option", *[F.col(f"first.{c}").alias(c) for c in fields]
+    return rows.groupBy(*scope, "product_id", "option").agg(first).select(
+        *scope, "product_id", "option", *[F.col(f"first.{c}").alias(c) for c in fields]
     )
 
 
-def rep_price_lookup(catalog_rows: DataFrame) -> DataFrame:
+def rep_price_lookup(catalog_rows: DataFrame, scope=()) -> DataFrame:
     """Representative price per product: sale price of the flagged row with the
     greatest row_no (before deduplication), 0 when unparseable."""
-    rows = conform_catalog(catalog_rows).where("is_rep")
+    rows = conform_catalog(catalog_rows, scope).where("is_rep")
     last = F.max_by(F.struct("unit_price", "row_no"), "row_no").alias("last")
-    return rows.groupBy("product_id").agg(last).select(
-        "product_id",
+    return rows.groupBy(*scope, "product_id").agg(last).select(
+        *scope, "product_id",
         F.coalesce(F.col("last.unit_price"), F.lit(0.0)).alias("rep_price"),
         F.col("last.row_no").alias("rep_row_no"),
     )

@@ -58,19 +58,21 @@ def _file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def _store(path: Column, root: str) -> Column:
+def _store(path: Column, root: str | Column) -> Column:
     parent = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    root = F.lit(root.rstrip("/")) if isinstance(root, str) else root
     store = F.regexp_extract(parent, r"([^/]*)$", 1)
-    return F.when((parent == root.rstrip("/")) | (store == ""), F.lit(None)).otherwise(store)
+    return F.when((parent == root) | (store == ""), F.lit(None)).otherwise(store)
 
 
-def classify_arrivals(export_files: DataFrame, root: str = "/landing") -> DataFrame:
+def classify_arrivals(export_files: DataFrame, root: str | Column = "/landing") -> DataFrame:
     """Every arrival with its store, report date, kind and acceptance.
 
     Keeps the input columns (headers, content hash, size) for later steps and
     adds ``store``, ``report_date``, ``kind``, ``accepted`` and ``reason``.
     The reason is the first failing check of: not_xlsx, lock_file, too_large,
     no_store, unknown_name, bad_date. Encrypted workbooks are accepted.
+    ``root`` is the landing folder, or a column with each file's own.
     """
     path = F.col("path")
     export_files = export_files.withColumn("file_name", _file_name(path))
@@ -106,9 +108,8 @@ def export_manifest(export_files: DataFrame, root: str = "/landing") -> DataFram
 
 
 def _first_listed(headers: Column, aliases) -> Column:
-    """The header among ``aliases`` listed first in the file's header row."""
-    names = [a for a, _ in aliases]
-    return F.try_element_at(F.filter(headers, lambda h: h.isin(names)), F.lit(1))
+    """The first of ``aliases``, in their order of priority, that the file's headers hold."""
+    return F.coalesce(*[F.when(F.array_contains(headers, a), F.lit(a)) for a, _ in aliases])
 
 
 def file_layouts(arrivals: DataFrame) -> DataFrame:
@@ -189,10 +190,12 @@ def export_pairing(files: DataFrame) -> DataFrame:
     return ready_batches(files).select(*PAIRING_COLUMNS)
 
 
-def ready_batches(files: DataFrame) -> DataFrame:
+def ready_batches(files: DataFrame, scope=()) -> DataFrame:
     """:func:`export_pairing` plus ``first_order_file_id``, the earliest
-    usable order arrival (ties to the smaller file id)."""
-    orders = files.where("usable").groupBy("store", "report_date").agg(
+    usable order arrival (ties to the smaller file id). ``scope`` names columns
+    that keep independent landing folders apart."""
+    keys = [*scope, "store", "report_date"]
+    orders = files.where("usable").groupBy(*keys).agg(
         F.max_by("file_id", F.struct("arrived_at", "file_id")).alias("order_file_id"),
         F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("first_order_file_id"),
         F.min("arrived_at").alias("first_order_at"),
@@ -200,12 +203,11 @@ def ready_batches(files: DataFrame) -> DataFrame:
     )
     perf = (
         files.where(F.col("accepted") & (F.col("kind") == "performance"))
-        .groupBy("store", "report_date")
+        .groupBy(*keys)
         .agg(F.min("arrived_at").alias("first_perf_at"))
     )
-    return orders.join(perf, ["store", "report_date"]).select(
-        "store",
-        "report_date",
+    return orders.join(perf, keys).select(
+        *keys,
         "order_file_id",
         F.greatest("first_order_at", "first_perf_at").alias("ready_at"),
         "order_arrivals",

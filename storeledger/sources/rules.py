@@ -48,15 +48,15 @@ def _parse_whole(text: Column) -> Column:
     return F.when(F.try_variant_get(listed, "$[1]", "string") == "end", F.try_parse_json(text))
 
 
-def parse_rule_entries(rule_entries: DataFrame) -> DataFrame:
+def parse_rule_entries(rule_entries: DataFrame, scope=()) -> DataFrame:
     """Every entry with its parsed fields, ``valid`` flag and reject ``reason``.
 
     Reasons, first that applies: not_json, not_object, missing_key, bad_date,
-    bad_value.
+    bad_value. ``scope`` names further columns to keep.
     """
     v = _parse_whole(F.col("entry_json"))
     df = rule_entries.select(
-        "entry_id", "rule_file", "seq", v.alias("v"), _value_key().alias("value_key")
+        *scope, "entry_id", "rule_file", "seq", v.alias("v"), _value_key().alias("value_key")
     )
     v = F.col("v")
     is_reward = F.col("rule_file") == "rewards"
@@ -127,6 +127,17 @@ def rule_entry_rejects(rule_entries: DataFrame) -> DataFrame:
     )
 
 
+def entries_of_document(documents: DataFrame, text: Column, rule_file: str, keep=()) -> DataFrame:
+    """The entries of rule documents ``{"<rule_file>": [entry, ...]}``, one row each
+    with its position as ``seq`` and its JSON text. A document of another shape
+    has none. ``keep`` names columns of ``documents`` to carry along."""
+    entries = F.try_variant_get(_parse_whole(text), f"$.{rule_file}", "array<variant>")
+    found = documents.select(*keep, F.posexplode(entries).alias("seq", "entry"))
+    return found.select(
+        *keep, F.lit(rule_file).alias("rule_file"), F.col("seq").cast("bigint").alias("seq"), F.to_json("entry").alias("entry_json")
+    )
+
+
 def read_rule_files(spark, paths: dict) -> DataFrame:
     """Rule entries straight from the two JSON rule files.
 
@@ -141,17 +152,7 @@ def read_rule_files(spark, paths: dict) -> DataFrame:
     for rule_file, path in paths.items():
         if not table_exists(spark, path):
             continue
-        doc = spark.read.text(path, wholetext=True).select(F.try_parse_json("value").alias("doc"))
-        entries = doc.select(
-            F.try_variant_get("doc", f"$.{rule_file}", "array<variant>").alias("entries")
-        ).select(F.posexplode("entries").alias("seq", "entry"))
-        frames.append(
-            entries.select(
-                F.lit(rule_file).alias("rule_file"),
-                F.col("seq").cast("bigint").alias("seq"),
-                F.to_json("entry").alias("entry_json"),
-            )
-        )
+        frames.append(entries_of_document(spark.read.text(path, wholetext=True), F.col("value"), rule_file))
     if not frames:
         return spark.createDataFrame([], "rule_file string, seq bigint, entry_json string")
     out = frames[0]
