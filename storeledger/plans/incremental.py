@@ -28,7 +28,7 @@ from storeledger.sources.sinks import (
     REPORT_ORDER,
     append_rows,
     overwrite_table,
-    read_table_as,
+    read_reports,
     table_exists,
     write_checked_partitions,
     write_partitions,
@@ -131,29 +131,30 @@ def run_reports(
     if todo.isEmpty():
         return {"batches": 0, "store_rows": 0, "daily_rows": 0}
 
-    report = ledger.store_report.join(todo.select(*BATCH), BATCH, "left_semi")
+    # Only the lines of these batches are aggregated, however long the history is.
+    report = Ledger(spark, tables_dir, files_with_rows=ledger.files.where("usable"), only=todo).store_report
     store_path = f"{out}/store_report"
-    schema = ledger.store_report.schema
+    schema, partitions = report.schema, ["report_date", "store"]
     if table_exists(spark, store_path):
-        previous = read_table_as(spark, store_path, schema).join(todo.select(*BATCH), BATCH, "left_semi")
+        previous = read_reports(spark, store_path, schema, partitions).join(todo.select(*BATCH), BATCH, "left_semi")
         append_rows(previous.withColumn("replaced_at", _ts(run_at)), f"{out}/report_history")
-    store_rows = write_partitions(report, store_path, ["report_date", "store"], REPORT_ORDER)
+    store_rows = write_partitions(report, store_path, partitions, REPORT_ORDER, todo)
 
     dates = todo.select("report_date").distinct()
-    stored = read_table_as(spark, store_path, schema).join(dates, "report_date", "left_semi")
+    stored = read_reports(spark, store_path, schema, partitions).join(dates, "report_date", "left_semi")
     daily_rows = write_checked_partitions(
-        spark, all_store_daily(stored), f"{out}/daily_report", ["report_date"], "report_date",
+        spark, all_store_daily(stored), f"{out}/daily_report", ["report_date"], dates,
         ["store", *REPORT_ORDER],
     )
     # Weekly and monthly roll-ups are rebuilt only for the periods touched.
-    all_stored = read_table_as(spark, store_path, schema)
+    all_stored = read_reports(spark, store_path, schema, partitions)
     for name, period_col, period in (
         ("weekly_report", "week_start", week_start), ("monthly_report", "month", month_start)
     ):
         touched = dates.select(period("report_date").alias(period_col)).distinct()
         rows = all_stored.withColumn(period_col, period("report_date")).join(touched, period_col, "left_semi")
         rollup = weekly if period_col == "week_start" else monthly
-        write_partitions(rollup(rows.drop(period_col)), f"{out}/{name}", [period_col])
+        write_partitions(rollup(rows.drop(period_col)), f"{out}/{name}", [period_col], touched=touched)
     append_rows(_done_markers(ledger, todo, run_at), f"{out}/done")
     return {"batches": todo.count(), "store_rows": store_rows, "daily_rows": daily_rows}
 

@@ -117,7 +117,7 @@ class Ledger:
         checkpoint: bool = True,
         file_choice: str = "latest",
         files_with_rows: DataFrame | None = None,
-        line_files: list | None = None,
+        only: DataFrame | None = None,
         scope=(),
         **tables: DataFrame,
     ):
@@ -130,9 +130,8 @@ class Ledger:
         self.file_choice = file_choice
         # Precomputed ids of files that have order lines (skips that scan).
         self.files_with_rows = files_with_rows
-        # Restrict the order lines to these files with a filter Parquet can
-        # push down (row groups of other files are skipped).
-        self.line_files = line_files
+        # Report only on these (store, report_date) batches.
+        self.only = only
         # Columns of export_files, catalog_rows and rule_entries that keep
         # independent sellers apart; each is then reported on alone.
         self.scope = list(scope)
@@ -146,10 +145,7 @@ class Ledger:
             if name == "order_lines":
                 df = spread_scan(df)
             self._tables[name] = df
-        df = self._tables[name]
-        if name == "order_lines" and self.line_files is not None:
-            df = df.where(F.col("file_id").isin(list(self.line_files)))
-        return df
+        return self._tables[name]
 
     def materialize(self, df: DataFrame, dimension: bool = True) -> DataFrame:
         """Cut the lineage of a shared dimension (one row per file, batch,
@@ -200,6 +196,8 @@ class Ledger:
         """Ready batches with their latest and earliest usable order file."""
         # At most one row per file, so the file count bounds its size.
         batches = landing.ready_batches(self.files, self.scope)
+        if self.only is not None:
+            batches = batches.join(self.only, ["store", "report_date"], "left_semi")
         return broadcast_if_small(batches, self.file_rows) if self.checkpoint else batches
 
     @cached_property
@@ -238,7 +236,13 @@ class Ledger:
     @cached_property
     def current_lines(self) -> DataFrame:
         """Conformed lines of every ready batch's current order file."""
-        return conform_order_lines(self.table("order_lines"), self.current_files, extra=self.scope)
+        lines = self.table("order_lines")
+        if self.only is not None:
+            # Files that land together have near ids, so Parquet can skip the
+            # row groups of all others by this range.
+            low, high = self.current_files.agg(F.min("file_id"), F.max("file_id")).first()
+            lines = lines.where(F.col("file_id").between(low, high))
+        return conform_order_lines(lines, self.current_files, extra=self.scope)
 
     # ---- catalog and rules ----------------------------------------------
     @cached_property
