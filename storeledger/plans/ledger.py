@@ -118,6 +118,7 @@ class Ledger:
         file_choice: str = "latest",
         files_with_rows: DataFrame | None = None,
         only: DataFrame | None = None,
+        paired: bool = True,
         scope=(),
         **tables: DataFrame,
     ):
@@ -132,6 +133,8 @@ class Ledger:
         self.files_with_rows = files_with_rows
         # Report only on these (store, report_date) batches.
         self.only = only
+        # Whether a batch waits for its performance export.
+        self.paired = paired
         # Columns of export_files, catalog_rows and rule_entries that keep
         # independent sellers apart; each is then reported on alone.
         self.scope = list(scope)
@@ -195,7 +198,7 @@ class Ledger:
     def batches(self) -> DataFrame:
         """Ready batches with their latest and earliest usable order file."""
         # At most one row per file, so the file count bounds its size.
-        batches = landing.ready_batches(self.files, self.scope)
+        batches = landing.ready_batches(self.files, self.scope, self.paired)
         if self.only is not None:
             batches = batches.join(self.only, ["store", "report_date"], "left_semi")
         return broadcast_if_small(batches, self.file_rows) if self.checkpoint else batches

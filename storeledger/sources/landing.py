@@ -190,10 +190,11 @@ def export_pairing(files: DataFrame) -> DataFrame:
     return ready_batches(files).select(*PAIRING_COLUMNS)
 
 
-def ready_batches(files: DataFrame, scope=()) -> DataFrame:
+def ready_batches(files: DataFrame, scope=(), paired: bool = True) -> DataFrame:
     """:func:`export_pairing` plus ``first_order_file_id``, the earliest
     usable order arrival (ties to the smaller file id). ``scope`` names columns
-    that keep independent landing folders apart."""
+    that keep independent landing folders apart. With ``paired`` false, order
+    exports do not wait for the performance export."""
     keys = [*scope, "store", "report_date"]
     orders = files.where("usable").groupBy(*keys).agg(
         F.max_by("file_id", F.struct("arrived_at", "file_id")).alias("order_file_id"),
@@ -206,7 +207,7 @@ def ready_batches(files: DataFrame, scope=()) -> DataFrame:
         .groupBy(*keys)
         .agg(F.min("arrived_at").alias("first_perf_at"))
     )
-    return orders.join(perf, keys).select(
+    return orders.join(perf, keys, "inner" if paired else "left").select(
         *keys,
         "order_file_id",
         F.greatest("first_order_at", "first_perf_at").alias("ready_at"),
