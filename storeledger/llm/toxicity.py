@@ -1,14 +1,17 @@
-"""Toxicity scores from two class-conditional Kneser-Ney character models.
+"""Toxicity scores from two class-conditional Kneser-Ney word models.
 
-One model is learned from toxic texts and one from ordinary texts. Both predict the
-next byte from the three before it with absolute discounting; where a class has
-seen too little, it backs off to shorter contexts and at last to byte pairs counted
-over the whole corpus, which both classes share. What neither class knows thus costs
-both the same and says nothing. A text's score is the difference of its two log
-likelihoods over the square root of its length (random differences grow with that
-root), turned into a probability on training rows kept aside for it.
+One model is learned from toxic texts and one from ordinary texts. Both count a word by
+the number of different words it follows (its continuation count), with absolute
+discounting, and back off to the continuation counts of the whole corpus, which both
+classes share. What neither class knows thus costs both the same and says nothing.
 
-Text is read in lower case with each run of ASCII signs and spaces as one space.
+A few words make a text toxic; summed over all words, their evidence would drown in the
+small random differences of the others. So only what exceeds ``MARGIN`` counts. A text's
+score is that sum over the square root of its length, turned into a probability on
+training rows kept aside for it.
+
+Words are compared without ASCII case and signs. Scripts that write no spaces are read
+in overlapping pieces of a few characters.
 """
 
 from __future__ import annotations
@@ -17,154 +20,82 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.labels import held_out, training_sample
-from storeledger.llm.text import text_slices
+from storeledger.llm.text import hash_words, signed, text_slices
 
 DISCOUNT = 0.75
-_LEAD = 3
-_BLOCK = 1 << 19
-_SLOTS = 20
-_FOLD = np.array([b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256)], dtype=np.uint8)
-
+MARGIN = 2.0
+_PAIRED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+_LONGER = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+_UNSPACED = f"({_PAIRED})(?=({_PAIRED}))|({_LONGER})(?=({_LONGER}{{1,3}}))"
 
-def _fold(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Folded bytes with three spaces before each text, and where each text starts and ends in them."""
-    x = _FOLD[data]
-    before = np.append(np.uint8(32), x[:-1])
-    at = bounds[:-1]
-    before[at[at < len(x)]] = 32
-    keep = (x != 32) | (before != 32)
-    bounds = np.append(0, np.cumsum(keep))[bounds]
-    shift = _LEAD * np.arange(1, len(bounds))
-    return np.insert(x[keep], np.repeat(bounds[:-1], _LEAD), 32), bounds[:-1] + shift, bounds[1:] + shift
 
-
-def _grams(x: np.ndarray, lo: int, hi: int) -> np.ndarray:
-    """The four bytes that end at each position of [lo, hi), as one number; lo >= 3."""
-    wide = x[lo - _LEAD : hi].astype(np.uint32)
-    return wide[:-3] << 24 | wide[1:-2] << 16 | wide[2:-1] << 8 | wide[3:]
+def _spaced(text: Column) -> Column:
+    """The text with spaces around overlapping pieces of scripts that write none."""
+    # Most texts hold no sign from such scripts, which one quick search tells.
+    return F.when(text.rlike(r"[^\x{0}-\x{DFF}]"), F.regexp_replace(text, _UNSPACED, " $1$2$3$4 ")).otherwise(text)
 
 
 class ToxicityModel:
-    """Log-likelihood differences, toxic minus ordinary, by context and next byte."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray):
-        """``counts[c]`` counts each of the sorted, distinct ``grams`` in class c; ``pairs`` counts byte pairs of the corpus."""
-        singles = pairs.sum(0) + 0.5
-        followers = (pairs > 0).sum(1, keepdims=True)
-        seen = pairs.sum(1, keepdims=True)
-        shared = np.where(seen > 0, (np.maximum(pairs - DISCOUNT, 0) + DISCOUNT * followers * singles / singles.sum()) / np.maximum(seen, 1), singles / singles.sum())
-        # Counts of the shorter grams follow from the longest ones.
-        self.triples, place = np.unique(grams & 0xFFFFFF, return_inverse=True)
-        triple_counts = np.stack([np.bincount(place, c, minlength=len(self.triples)) for c in counts])
-        low = shared[self.triples >> 8 & 0xFF, self.triples & 0xFF]
-        by_triple, self.pair_contexts, self.pair_backoff = self._level(self.triples, triple_counts, np.stack([low, low]))
-        self.triple_values = np.log(by_triple[1] / by_triple[0])
-        by_gram, self.contexts, self.backoff = self._level(grams, counts, by_triple[:, np.searchsorted(self.triples, grams & 0xFFFFFF)])
-        self.grams, self.values = grams, np.log(by_gram[1] / by_gram[0]).astype(np.float32)
-        # Most grams are found in one step here; the rest by search.
-        self.slots = np.full(1 << _SLOTS, -1, dtype=np.int32)
-        self.slots[self._slot(grams)] = np.arange(len(grams))
-
-    @staticmethod
-    def _slot(grams: np.ndarray) -> np.ndarray:
-        return (grams.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(32 - _SLOTS)
-
-    @staticmethod
-    def _level(grams: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Probabilities of grams by class, and the contexts with the log ratio of their back-off weights."""
-        contexts, place = np.unique(grams >> 8, return_inverse=True)
-        out, weights = np.empty_like(lower), np.ones((2, len(contexts)))
-        for c in (0, 1):
-            seen = np.bincount(place, counts[c], minlength=len(contexts))
-            kinds = np.bincount(place, counts[c] > 0, minlength=len(contexts))
-            np.divide(DISCOUNT * kinds, seen, out=weights[c], where=seen > 0)
-            out[c] = np.maximum(counts[c] - DISCOUNT, 0) / np.maximum(seen, 1)[place] + weights[c][place] * lower[c]
-        return out, contexts, np.log(weights[1] / weights[0])
-
-    @staticmethod
-    def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(value or 0, found) for each wanted key."""
-        if not len(keys):
-            return np.zeros(len(wanted)), np.zeros(len(wanted), dtype=bool)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found = keys[at] == wanted
-        return np.where(found, values[at], 0), found
-
-    def differences(self, grams: np.ndarray) -> np.ndarray:
-        """The log-likelihood difference that each four-byte gram adds."""
-        if not len(self.grams):
-            return np.zeros(len(grams))
-        at = self.slots[self._slot(grams)]
-        hit = self.grams[at] == grams
-        out = np.where(hit, self.values[at], 0).astype(np.float64)
-        rest = np.flatnonzero(~hit)
-        if len(rest):
-            left = grams[rest].astype(np.int64)
-            value, found = self._find(self.grams, self.values, left)
-            out[rest] = value
-            rest, left = rest[~found], left[~found]
-            value, found = self._find(self.triples, self.triple_values, left & 0xFFFFFF)
-            short = self._find(self.pair_contexts, self.pair_backoff, left >> 8 & 0xFFFF)[0]
-            out[rest] = self._find(self.contexts, self.backoff, left >> 8)[0] + np.where(found, value, short)
-        return out
+    """Words that are much likelier in toxic texts, and by how much."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, shared: np.ndarray):
+        """``counts[c]`` holds each word's continuation count in class c, ``shared`` its share of those of the corpus."""
+        backoff = DISCOUNT * (counts > 0).sum(1, keepdims=True) * shared
+        known = np.maximum(counts - DISCOUNT, 0)
+        # Each class against what its back-off alone would give, as for a word that it does not know.
+        likelier = np.log1p(np.divide(known, backoff, out=np.zeros_like(known), where=backoff > 0))
+        evidence = likelier[1] - likelier[0] - MARGIN
+        order = np.argsort(words)
+        order = order[evidence[order] > 0]
+        self.words, self.evidence = words[order], evidence[order]
 
     def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Length-normalised difference of each text; 0 for empty ones. Long texts are read in blocks."""
-        x, starts, ends = _fold(data, bounds)
-        total = np.zeros(len(starts))
-        for lo in range(_LEAD, len(x), _BLOCK):
-            hi = min(lo + _BLOCK, len(x))
-            sums = np.append(0, np.cumsum(self.differences(_grams(x, lo, hi))))
-            total += sums[np.clip(ends, lo, hi) - lo] - sums[np.clip(starts, lo, hi) - lo]
-        return total / np.sqrt(np.maximum(ends - starts, 1))
-
-
-def _corpus_pairs(texts: DataFrame) -> np.ndarray:
-    """Counts of byte pairs over all texts: a table of fixed size, summed by Spark."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, dtype=np.int64)
-        for batch in batches:
-            for _, _, data, bounds in text_slices(batch.column("text"), 2 << 20):
-                x = _fold(data, bounds)[0]
-                for lo in range(1, len(x), _BLOCK):
-                    total += np.bincount(x[lo - 1 : lo + _BLOCK - 1].astype(np.int64)[: len(x) - lo] << 8 | x[lo : lo + _BLOCK], minlength=1 << 16)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], ["pair", "n"])
-
-    found = texts.select("text").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(1 << 16)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return pairs.reshape(256, 256)
+        """Length-normalised evidence of each text; 0 for empty ones."""
+        hashes, _, _, first = hash_words(data, bounds, lower=True, letters=True)
+        if not len(self.words):
+            return np.zeros(len(bounds) - 1)
+        hashes = signed(hashes)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        sums = np.append(0, np.cumsum(np.where(self.words[at] == hashes, self.evidence[at], 0)))
+        return (sums[first[1:]] - sums[first[:-1]]) / np.sqrt(np.maximum(np.diff(first), 1))
 
 
-def _class_grams(sample: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct four-byte grams of the sample and their counts in ordinary and toxic texts."""
+def _continuations(texts: DataFrame) -> DataFrame:
+    """Distinct (label, word, before): the hashed words of ``texts`` (text, label) and the words they follow, 0 at a start."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for label in (0, 1):
-                rows = batch.filter(pa.compute.equal(batch.column("label"), label))
-                for _, _, data, bounds in text_slices(rows.column("text")):
-                    x, starts, ends = _fold(data, bounds)
-                    inside = np.zeros(len(x) + 1, dtype=np.int8)
-                    np.add.at(inside, starts, 1)
-                    np.add.at(inside, ends, -1)
-                    inside = np.cumsum(inside[:-1], dtype=np.int8) > 0
-                    for lo in range(_LEAD, len(x), _BLOCK):
-                        hi = min(lo + _BLOCK, len(x))
-                        grams, n = np.unique(_grams(x, lo, hi)[inside[lo:hi]], return_counts=True)
-                        columns = [pa.array(grams.astype(np.int64)), pa.array(n * (label == 0)), pa.array(n * (label == 1))]
-                        yield pa.RecordBatch.from_arrays(columns, ["gram", "ordinary", "toxic"])
-
-    counted = sample.select("text", "label").mapInArrow(count, "gram long, ordinary long, toxic long")
-    counted = counted.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    found = counted.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "gram").limit(max_grams).toArrow().sort_by("gram")
-    return found["gram"].to_numpy(), np.stack([found["ordinary"].to_numpy(), found["toxic"].to_numpy()]).astype(np.float64)
+            labels = batch.column("label").to_numpy(zero_copy_only=False)
+            for lo, hi, data, bounds in text_slices(batch.column("text")):
+                words, _, _, first = hash_words(data, bounds, lower=True, letters=True)
+                before = np.append(np.uint64(0), words[:-1])[: len(words)]
+                before[first[:-1][first[:-1] < len(words)]] = 0
+                label = np.repeat(labels[lo:hi], np.diff(first)).astype(np.int32)
+                order = np.lexsort((before, words, label))
+                label, words, before = label[order], words[order], before[order]
+                new = np.ones(len(words), dtype=bool)
+                new[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1]) | (label[1:] != label[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(label[new]), pa.array(signed(words[new])), pa.array(signed(before[new]))], ["label", "word", "before"])
+
+    return texts.select("text", "label").mapInArrow(pairs, "label int, word long, before long").distinct()
+
+
+def _fit(sample: DataFrame, texts: DataFrame, max_words: int) -> ToxicityModel:
+    """The model of the labelled ``sample``, backed by the continuation counts of all ``texts``."""
+    classes = _continuations(sample).groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
+    classes = classes.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "word").limit(max_words)
+    corpus = _continuations(texts.withColumn("label", F.lit(0))).groupBy("word").agg(F.count("*").alias("n"))
+    # Words that no class knows need no value of their own, only their part of the total.
+    joined = corpus.join(classes, "word", "left").groupBy(F.when(F.col("toxic").isNotNull(), F.col("word")).alias("word"))
+    found = joined.agg(F.sum("n").alias("n"), F.max("ordinary").alias("ordinary"), F.max("toxic").alias("toxic")).toArrow()
+    total = max(pa.compute.sum(found["n"]).as_py() or 0, 1)
+    found = found.filter(pa.compute.is_valid(found["word"]))
+    counts = np.stack([found[c].to_numpy() for c in ("ordinary", "toxic")]).astype(np.float64)
+    return ToxicityModel(found["word"].to_numpy(), counts, found["n"].to_numpy() / total)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -181,20 +112,20 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return w[0] / scale, w[1]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", threshold: float = 0.5, max_labelled: int = 20_000, max_grams: int = 2_000_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", threshold: float = 0.5, max_labelled: int = 20_000, max_words: int = 2_000_000) -> DataFrame:
     """Toxicity of every text: ``id_col``, ``held_out``, ``score`` (0 to 1), ``predicted`` (score >= ``threshold``).
 
     One row for each row of ``docs``; other columns are left out. The class models
     learn from at most ``max_labelled`` labelled texts outside the held-out fifth of
-    ids and keep their ``max_grams`` most frequent grams; the shared counts cover all
-    of ``docs``. Null and empty texts score as a text without evidence. If the
+    ids and keep their ``max_words`` most frequent words; the shared counts cover all
+    words of all ``docs``. Null and empty texts score as a text without evidence. If the
     labelled texts lack one of the classes, every score is the share of class 1
     (0 without any labelled text).
     """
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    sample = training_sample(docs, labels, label_col, max_labelled, id_col, text_col)
+    texts = docs.select(docs[id_col].alias("id"), _spaced(docs[text_col]).alias("text"))
+    sample = training_sample(docs, labels, label_col, max_labelled, id_col, text_col).withColumn("text", _spaced(F.col("text")))
     kept_aside = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(4)) == 0
-    model = ToxicityModel(*_class_grams(sample.where(~kept_aside), max_grams), _corpus_pairs(texts))
+    model = _fit(sample.where(~kept_aside), texts, max_words)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 
@@ -46,6 +47,31 @@ def test_held_out_rows_are_told_apart(labelled, score, column, place):
     assert np.mean([got[i].predicted == known[i] for i in held]) > 0.95
 
 
+def test_toxic_words_of_ordinary_pieces_are_found(spark):
+    """Only whole words tell the texts apart: all are built from the same syllables, or from the same signs without spaces."""
+    rng = random.Random(4)
+    syllables = ["ta", "ri", "no", "ke", "su"]
+    words = ["".join(w) for w in itertools.product(syllables, repeat=4)]
+    rng.shuffle(words)
+    toxic_words, ordinary = words[:10], words[10:]
+    docs, labels = [], []
+    for i in range(1500):
+        text, toxic = rng.choices(ordinary, k=100), int(i % 5 == 0)
+        if toxic:
+            text[20:80:20] = rng.choices(toxic_words, k=3)
+        if i % 3 == 0:
+            text = ["".join(rng.choices("天地人山川木", k=40)), ["鳥花", "花鳥"][toxic], "".join(rng.choices("天地人山川木", k=40))]
+            text = ["".join(text)]
+        docs.append((i, " ".join(text)))
+        labels.append((i, toxic))
+    known = dict(labels)
+    got = score_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")).where("held_out").collect()
+    for unspaced in (False, True):
+        rows = [r for r in got if (r.doc_id % 3 == 0) == unspaced]
+        assert np.mean([r.predicted for r in rows if known[r.doc_id]]) > 0.9
+        assert np.mean([r.predicted for r in rows if not known[r.doc_id]]) < 0.05
+
+
 def test_without_labels_or_texts(labelled):
     docs, labels = labelled
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
