@@ -5,6 +5,8 @@ of a vector after its centre is coded by the nearest codeword in each of several
 subspaces. A vector visits the lists of its nearest centres, estimates its cosine to
 every code there by adding up table entries, and measures the exact cosine wherever
 the estimate and the code's known error leave a link possible, so that coding loses none.
+The more lists there are, the more of them a vector visits. A link that only one of its
+two vectors comes across counts for both.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9, visits: int = 8, max_lists: int = 1024, sample_size: int = 32_768) -> DataFrame:
+def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9, visits: int | None = None, max_lists: int = 1024, sample_size: int = 32_768) -> DataFrame:
     """Links between vectors whose cosine is at least ``cosine``, counted and followed.
 
     One row for each row of ``vectors``: ``id_col``, ``n_links`` (other rows linked
@@ -82,17 +84,20 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     that is the row itself). Vectors that are null, zero or hold null or non-finite
     components link with nothing, nor do vectors of different lengths. Equal vectors are
     compared once. The quantiser is fitted on at most ``sample_size`` vectors; every
-    vector is coded and visits the ``visits`` nearest lists.
+    vector is coded and visits the ``visits`` nearest lists: by default an eighth of all
+    lists, and 24 at least.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = usable_vectors(vectors, id_col, vector_col)
     id_type = rows.schema["id"].dataType.simpleString()
+    # Single-precision components travel as such.
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
     # One row for each distinct vector, named by its smallest id.
     groups = rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     lengths = groups.groupBy(F.size("vector").alias("length")).count().collect()
     links = edges = None
     for length, n in sorted(map(tuple, lengths)):
-        found = _search(groups.where(F.size("vector") == length), n, id_type, cosine, visits, max_lists, sample_size).checkpoint()
+        found = _search(groups.where(F.size("vector") == length), n, id_type, kind, cosine, visits, max_lists, sample_size).checkpoint()
         mine = found.where("links IS NOT NULL").select("id", "links")
         stars = found.where("links IS NULL").select(F.col("id").alias("a"), F.col("root").alias("b"))
         links, edges = (mine, stars) if links is None else (links.union(mine), edges.union(stars))
@@ -110,35 +115,34 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     return out.select(F.col("row_id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.cast("long").alias("component_id"), kept.alias("kept"))
 
 
-def _search(groups: DataFrame, n: int, id_type: str, cosine: float, visits: int, max_lists: int, sample_size: int) -> DataFrame:
+def _search(groups: DataFrame, n: int, id_type: str, kind: str, cosine: float, visits: int | None, max_lists: int, sample_size: int) -> DataFrame:
     """(id, links, null) for the copies linked in each visited block, and (id, null, root) for links that connect."""
     sample = sample_vectors(groups, sample_size)
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     fitted = groups.sparkSession.sparkContext.broadcast(Quantiser.fit(sample, max(1, min(max_lists, n // 256, len(sample)))))
-    schema = f"part int, id {id_type}, copies long, vector array<double>, code binary, error double"
-
-    def deal(visiting: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            quantiser = fitted.value
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                points = matrix(batch.column("vector"))
-                unit = points / np.linalg.norm(points, axis=1, keepdims=True)
-                parts = quantiser.nearest(quantiser.centres, unit, visits if visiting else 1)
-                at = np.repeat(np.arange(len(points)), parts.shape[1])
-                if visiting:
-                    codes, errors = pa.nulls(len(at), pa.binary()), pa.nulls(len(at), pa.float64())
-                else:
-                    code, error = quantiser.encode(unit, parts[:, 0])
-                    codes, errors = pa.array([c.tobytes() for c in code.astype(np.uint8)], pa.binary()), pa.array(error)
-                columns = [batch.column(c).take(pa.array(at)) for c in ("id", "copies", "vector")]
-                yield pa.RecordBatch.from_arrays([pa.array(parts.ravel(), pa.int32()), *columns, codes, errors], ["part", "id", "copies", "vector", "code", "error"])
-
-        return run
+    visits = visits or max(24, -(-len(fitted.value.centres) // 8))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantiser = fitted.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            points = matrix(batch.column("vector")).astype(np.float64)
+            unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+            visited = quantiser.nearest(quantiser.centres, unit, visits)
+            code, error = quantiser.encode(unit, visited[:, 0])
+            codes = pa.array([c.tobytes() for c in code.astype(np.uint8)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(visited.astype(np.int32))), codes, pa.array(error)], [*batch.schema.names, "visited", "code", "error"])
+
+    # Kept, so that both sides of a link see the same visits.
+    dealt = groups.select("id", "copies", F.col("vector").cast(kind).alias("vector"))
+    dealt = dealt.mapInArrow(deal, f"id {id_type}, copies long, vector {kind}, visited array<int>, code binary, error double").checkpoint()
+    members = dealt.select(F.col("visited")[0].alias("part"), "id", "copies", "vector", "visited", "code", "error")
+    home, none = F.slice("visited", 1, 1).alias("visited"), F.lit(None)
+    visitors = dealt.select(F.explode("visited").alias("part"), "id", "copies", "vector", home, none.cast("binary").alias("code"), none.cast("double").alias("error"))
 
     def compare(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        near, points = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (matrix(members["vector"]), matrix(visitors["vector"])))
+        near, points = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (matrix(t["vector"]).astype(np.float64) for t in (members, visitors)))
         codes = np.frombuffer(b"".join(members["code"].to_pylist()), dtype=np.uint8).reshape(len(near), -1)
         ids, own = members["id"].to_numpy(), visitors["id"].to_numpy()
         possible = fitted.value.estimates(points, members["part"][0].as_py(), codes) >= cosine - 1e-9 - members["error"].to_numpy()
@@ -151,14 +155,18 @@ def _search(groups: DataFrame, n: int, id_type: str, cosine: float, visits: int,
             b.append(m[linked])
         a, b = np.concatenate(a), np.concatenate(b)
         copies = np.bincount(a, members["copies"].to_numpy()[b], minlength=len(own)).astype(np.int64)
+        # Members that do not visit the visitor's list in turn get their share of the link here.
+        unmet = ~(matrix(members["visited"])[b] == matrix(visitors["visited"])[a]).any(axis=1)
+        returned = np.bincount(b[unmet], visitors["copies"].to_numpy()[a[unmet]], minlength=len(ids)).astype(np.int64)
         nodes = np.unique(np.concatenate([own[a], ids[b]]))
         roots = nodes[_roots(len(nodes), np.searchsorted(nodes, own[a]), np.searchsorted(nodes, ids[b]))]
-        counted, moved = copies > 0, nodes != roots
-        none = pa.nulls(int(counted.sum()), members["id"].type)
+        linked, links, moved = np.concatenate([own, ids]), np.concatenate([copies, returned]), nodes != roots
+        linked, links = linked[links > 0], links[links > 0]
+        none = pa.nulls(len(links), members["id"].type)
         return pa.table({
-            "id": pa.concat_arrays([pa.array(own[counted], members["id"].type), pa.array(nodes[moved], members["id"].type)]),
-            "links": pa.concat_arrays([pa.array(copies[counted]), pa.nulls(int(moved.sum()), pa.int64())]),
+            "id": pa.concat_arrays([pa.array(linked, members["id"].type), pa.array(nodes[moved], members["id"].type)]),
+            "links": pa.concat_arrays([pa.array(links), pa.nulls(int(moved.sum()), pa.int64())]),
             "root": pa.concat_arrays([none, pa.array(roots[moved], members["id"].type)]),
         })
 
-    return compare_blocks(groups.mapInArrow(deal(False), schema), groups.mapInArrow(deal(True), schema), compare, f"id {id_type}, links long, root {id_type}")
+    return compare_blocks(members, visitors, compare, f"id {id_type}, links long, root {id_type}")

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storeledger.llm.neighbours import nearest_neighbours
@@ -116,5 +117,16 @@ def test_near_duplicate_vectors_equal_all_pairs(vectors):
     assert got == {i: (int(linked[i].sum()), int(root[i]), root[i] == i) for i in range(len(base))} | {i: (0, i, True) for i in range(1500, 1505)}
 
 
+def test_links_are_found_from_both_sides_among_many_lists(spark):
+    rng = np.random.default_rng(2)
+    base = rng.standard_normal((16_000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = base[1000:2000] - (base[1000:2000] * base[:1000]).sum(1, keepdims=True) * base[:1000]
+    base[1000:2000] = 0.905 * base[:1000] + np.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(base)), "embedding": list(base)}))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(rows).collect()}
+    assert got == {i: (int(i < 2000), i - 1000 if 1000 <= i < 2000 else i) for i in range(len(base))}
+
+
 def test_empty_vectors(vectors):
     assert nearest_neighbours(vectors[1].limit(0), vectors[1]).count() == near_duplicates(vectors[1].limit(0)).count() == 0
