@@ -62,11 +62,12 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     return runs.where(F.col("words") >= min_words).select("key", "id", "start", "end")
 
 
-def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
+def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 1) -> DataFrame:
     """``docs`` without the later copies of repeated line runs, and with ``lines`` and ``lines_removed`` counted.
 
     Runs are compared over all documents, also within one. The first copy, by id (null
-    first) and then place, stays. A run shorter than ``min_words`` words stays too.
+    first) and then place, stays. By default every later copy goes, however short; a
+    caller can let runs of fewer than ``min_words`` words stay.
     Blank lines count in no run but go with the run around them. Rows with equal id and
     text are one document and get the same result. Null texts stay null with 0 lines.
     The input's other columns are kept; ones called like the two counts are replaced.

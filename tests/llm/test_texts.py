@@ -104,7 +104,8 @@ def test_repeated_passages_equal_counted_windows(docs, texts, shard):
         assert row.kept == " ".join(x for x, k in zip(w, keep) if k)
 
 
-def test_line_dedup_keeps_first_copies_and_short_lines(spark):
+@pytest.mark.parametrize(("options", "third"), [({}, ("something else here", 2, 1)), ({"min_words": 5}, ("short\nsomething else here", 2, 0))])
+def test_line_dedup_keeps_first_copies_and_short_lines_on_request(spark, options, third):
     rows = [
         (1, "one line of five words\nshort\n\nown text"),
         (2, "intro\none line of five words\nshort\n\nown text\nend"),
@@ -116,12 +117,12 @@ def test_line_dedup_keeps_first_copies_and_short_lines(spark):
         (7, "kept"),
         (None, "one more line of six words"),
     ]
-    got = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS lines", "'x' AS key")).collect()
+    got = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS lines", "'x' AS key"), **options).collect()
     assert sorted(((r.doc_id or 0), r.text or "", r.lines, r.lines_removed) for r in got) == [
         (0, "one more line of six words", 1, 0),
         (1, "one line of five words\nshort\n\nown text", 4, 0),
         (2, "intro\nend", 6, 4),
-        (3, "short\nsomething else here", 2, 0),
+        (3, *third),
         (4, "", 1, 1),
         (5, "", 0, 0),
         (6, "", 1, 0),
@@ -130,6 +131,12 @@ def test_line_dedup_keeps_first_copies_and_short_lines(spark):
     ]
 
 
+def test_line_dedup_removes_later_copies_of_any_length(spark):
+    rows = [(1, "short\nall rights reserved.\nown"), (2, "all rights reserved.\nother"), (3, "今日は良い天気です。\nshort"), (4, "new\n今日は良い天気です。")]
+    got = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {1: (rows[0][1], 0), 2: ("other", 1), 3: ("今日は良い天気です。", 1), 4: ("new", 1)}
+
+
 def test_source_mix_comes_near_its_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "b", "ü", None])) for i in range(600)] + [(600, None, "a")]
