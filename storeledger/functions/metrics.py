@@ -32,16 +32,20 @@ def round_tenth(value) -> Column:
 
 
 def exact_sum(c, scale: int = 6) -> Column:
-    """Order-independent sum of doubles: each value rounded to ``scale`` decimals.
+    """Order-independent sum of doubles.
 
     Summing doubles directly depends on the order rows meet in a shuffle, so the
     same data could give a different last bit on every run. Summing as a
-    decimal is associative, which makes the result reproducible. Values too large
-    for that (a mistyped ``1e33``, say) are summed apart as doubles instead of
-    stopping the job.
+    decimal is associative, which makes the result reproducible. Digits after
+    ``scale`` decimals are summed as a decimal of their own, unless they are only
+    the error of a binary fraction. Values too large for a decimal (a mistyped
+    ``1e33``, say) are summed apart as doubles instead of stopping the job.
     """
     value = as_col(c).cast("double")
     fits = F.abs(value) < 1e24
-    exact = F.sum(F.when(fits, value).cast(f"decimal(38,{scale})")).cast("double")
+    near = F.when(fits, value).cast(f"decimal(38,{scale})")
+    left = value - near.cast("double")
+    fine = F.sum(F.when(F.abs(left) > F.abs(value) * 1e-14, left).cast("decimal(38,18)")).cast("double")
+    exact = F.sum(near).cast("double") + F.coalesce(fine, F.lit(0.0))
     rest = F.sum(F.when(~fits, value))
     return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)

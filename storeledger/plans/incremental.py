@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions import month_start, week_start
-from storeledger.plans.landing_jobs import EARLIER_RUN_END, _ts
+from storeledger.plans.landing_jobs import EARLIER_RUN_END, timestamp
 from storeledger.plans.ledger import Ledger
 from storeledger.plans.reports import all_store_daily, monthly, weekly
 from storeledger.sources import landing
@@ -46,7 +46,7 @@ def incremental_catchup(ledger: Ledger, earlier_end: datetime = EARLIER_RUN_END)
     """Batches a run resumed after ``earlier_end`` must (re)compute: 'new'
     when they became ready later, 'restated' when their current order file's
     content changed since the earlier run saw them."""
-    cutoff = _ts(earlier_end)
+    cutoff = timestamp(earlier_end)
     now = _current_content(ledger, ledger.pairing)
     before = _current_content(
         ledger, landing.export_pairing(ledger.files.where(F.col("arrived_at") <= cutoff))
@@ -99,7 +99,7 @@ def report_versioning(ledger: Ledger) -> DataFrame:
 
 def _done_markers(ledger: Ledger, batches: DataFrame, run_at: datetime) -> DataFrame:
     return _current_content(ledger, batches.select(*BATCH, "order_file_id")).select(
-        *BATCH, "order_file_id", "content_sha256", _ts(run_at).alias("reported_at")
+        *BATCH, "order_file_id", "content_sha256", timestamp(run_at).alias("reported_at")
     )
 
 
@@ -137,7 +137,7 @@ def run_reports(
     schema, partitions = report.schema, ["report_date", "store"]
     if table_exists(spark, store_path):
         previous = read_reports(spark, store_path, schema, partitions).join(todo.select(*BATCH), BATCH, "left_semi")
-        append_rows(previous.withColumn("replaced_at", _ts(run_at)), f"{out}/report_history")
+        append_rows(previous.withColumn("replaced_at", timestamp(run_at)), f"{out}/report_history")
     store_rows = write_partitions(report, store_path, partitions, REPORT_ORDER, todo)
 
     dates = todo.select("report_date").distinct()

@@ -119,6 +119,7 @@ class Ledger:
         files_with_rows: DataFrame | None = None,
         only: DataFrame | None = None,
         paired: bool = True,
+        batches: DataFrame | None = None,
         scope=(),
         **tables: DataFrame,
     ):
@@ -131,10 +132,13 @@ class Ledger:
         self.file_choice = file_choice
         # Precomputed ids of files that have order lines (skips that scan).
         self.files_with_rows = files_with_rows
-        # Report only on these (store, report_date) batches.
+        # Report only on these (store, report_date) batches, of one scope each.
         self.only = only
         # Whether a batch waits for its performance export.
         self.paired = paired
+        # Report on exactly these (store, report_date, order_file_id) instead
+        # of pairing the landed files.
+        self._batches = batches
         # Columns of export_files, catalog_rows and rule_entries that keep
         # independent sellers apart; each is then reported on alone.
         self.scope = list(scope)
@@ -150,6 +154,18 @@ class Ledger:
             self._tables[name] = df
         return self._tables[name]
 
+    def for_batches(self, batches: DataFrame) -> Ledger:
+        """A ledger over the same tables that reports on exactly ``batches``
+        (store, report_date, order_file_id), whatever has landed since."""
+        other = Ledger(
+            self.spark, self.tables_dir, root=self.root, checkpoint=self.checkpoint, files_with_rows=self.files_with_rows,
+            batches=batches, scope=self.scope, **self._tables,
+        )
+        # What does not depend on the batches is shared.
+        shared = ("arrivals", "files", "file_rows", "catalog_rows", "catalog", "rep_prices", "parsed_rules", "rules")
+        other.__dict__.update({name: self.__dict__[name] for name in shared if name in self.__dict__})
+        return other
+
     def materialize(self, df: DataFrame, dimension: bool = True) -> DataFrame:
         """Cut the lineage of a shared dimension (one row per file, batch,
         catalog key or rule) by checkpointing it to the session's checkpoint
@@ -197,10 +213,12 @@ class Ledger:
     @cached_property
     def batches(self) -> DataFrame:
         """Ready batches with their latest and earliest usable order file."""
+        if self._batches is not None:
+            return self._batches
         # At most one row per file, so the file count bounds its size.
         batches = landing.ready_batches(self.files, self.scope, self.paired)
         if self.only is not None:
-            batches = batches.join(self.only, ["store", "report_date"], "left_semi")
+            batches = batches.join(self.only, [*self.scope, "store", "report_date"], "left_semi")
         return broadcast_if_small(batches, self.file_rows) if self.checkpoint else batches
 
     @cached_property
@@ -240,7 +258,7 @@ class Ledger:
     def current_lines(self) -> DataFrame:
         """Conformed lines of every ready batch's current order file."""
         lines = self.table("order_lines")
-        if self.only is not None:
+        if self.only is not None or self._batches is not None:
             # Files that land together have near ids, so Parquet can skip the
             # row groups of all others by this range.
             low, high = self.current_files.agg(F.min("file_id"), F.max("file_id")).first()
@@ -311,20 +329,20 @@ def build_store_report(
 ) -> DataFrame:
     """Assemble the store report from priced option rows, representative
     prices, resolved rule values and order counts."""
-    df = (
-        priced.join(rep_prices.select(*scope, "product_id", "rep_price"), [*scope, "product_id"], "left")
-        .join(rule_values, [*scope, "product_id", "report_date"], "left")
-        .join(counts, [*scope, "store", "report_date", "product_id", "option"], "left")
+    df = with_promotions(priced, rep_prices, rule_values, scope).join(
+        counts, [*scope, "store", "report_date", "product_id", "option"], "left"
     )
-    rep = F.col("is_rep")
     zero = F.lit(0).cast("bigint")
-    df = df.withColumns(
-        {
-            "seed_unit_price": F.coalesce(F.col("rep_price"), F.lit(0.0)),
-            "reward": F.when(rep, F.coalesce(F.col("reward"), zero)).otherwise(zero),
-            "seed_count": F.when(rep, F.coalesce(F.col("seed_count"), zero)).otherwise(zero),
-            "order_count": F.coalesce(F.col("order_count"), zero),
-            "refund_count": F.coalesce(F.col("refund_count"), zero),
-        }
-    )
+    df = df.withColumns({c: F.coalesce(F.col(c), zero) for c in ("order_count", "refund_count")})
     return report_metrics(df).select(*scope, *STORE_REPORT_COLUMNS, *keep)
+
+
+def with_promotions(priced: DataFrame, rep_prices: DataFrame, rule_values: DataFrame, scope=(), values=("reward", "seed_count")) -> DataFrame:
+    """Priced option rows with the representative price and the rule values,
+    which only a representative option carries. Rule values are per product and
+    day, or per store as well."""
+    keys = [*scope, *(["store"] if "store" in rule_values.columns else []), "product_id", "report_date"]
+    df = priced.join(rep_prices.select(*scope, "product_id", "rep_price"), [*scope, "product_id"], "left").join(rule_values, keys, "left")
+    zero = F.lit(0).cast("bigint")
+    charged = {c: F.when(F.col("is_rep"), F.coalesce(F.col(c), zero)).otherwise(zero) for c in values}
+    return df.withColumns({"seed_unit_price": F.coalesce(F.col("rep_price"), F.lit(0.0)), **charged})

@@ -29,13 +29,14 @@ ROLLUP_ORDER = [
 ]
 
 
-def rollup_reports(reports: DataFrame, period_col: str, period) -> DataFrame:
+def rollup_reports(reports: DataFrame, period_col: str, period, scope=()) -> DataFrame:
     """Sum store reports over a period in the daily layout.
 
     Twelve columns are summed; unit_price and the three percentages are
     unweighted means over the rows present, the percentages rounded again.
     Nothing is totalled across stores. Sums of doubles are taken as decimals,
     so the result does not depend on the order rows meet after a shuffle.
+    ``scope`` names columns that keep independent sellers apart.
     """
     n = F.count("*")
     aggs = [exact_sum(c).alias(c) for c in SUMMED_DOUBLES]
@@ -44,15 +45,15 @@ def rollup_reports(reports: DataFrame, period_col: str, period) -> DataFrame:
     aggs += [round_tenth(exact_sum(c) / n).alias(c) for c in ("margin_pct", "ad_pct", "profit_pct")]
     return (
         reports.withColumn(period_col, period)
-        .groupBy(period_col, *REPORT_KEYS)
+        .groupBy(*scope, period_col, *REPORT_KEYS)
         .agg(*aggs)
-        .select(period_col, *REPORT_KEYS, *ROLLUP_ORDER)
+        .select(*scope, period_col, *REPORT_KEYS, *ROLLUP_ORDER)
     )
 
 
-def all_store_daily(reports: DataFrame) -> DataFrame:
+def all_store_daily(reports: DataFrame, scope=()) -> DataFrame:
     """Per date, every store's report rows consolidated (stores kept apart)."""
-    return rollup_reports(reports, "report_date", F.col("report_date"))
+    return rollup_reports(reports, "report_date", F.col("report_date"), scope)
 
 
 def weekly(reports: DataFrame) -> DataFrame:
