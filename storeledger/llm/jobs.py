@@ -35,7 +35,7 @@ def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 150 % of the corpus takes of each document: doc_id, size, source_size, target, taken."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mix = mix_sources(docs, F.array(source_key(docs["source"])))
     by_source = [(source, mix.sizes[source], mix.targets[source]) for source in mix.sizes]
     by_source = spark.createDataFrame(by_source, "key string, source_size long, target double")

@@ -111,10 +111,11 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float] = (3,
     ``sources`` is an array of :func:`source_key` values over ``docs``. Whole
     documents are taken: a cut in the seeded order and a few exchanged documents bring
     each group's words near to its flow. Rows with equal ids go together.
-    Null texts have no words. Raises ValueError above ``max_groups`` different
+    Null texts have no words. Columns of ``docs`` called like the results are replaced. Raises ValueError above ``max_groups`` different
     memberships, since the flow is solved on the driver.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.drop("mix_group", "mix_full", "mix_cut", "mix_swaps", "mix_size", "mix_copies")
     order = F.xxhash64(docs[id_col], F.lit(seed))
     group = F.array_sort(F.array_distinct(sources))
     rows = docs.select(group.alias("group"), order.alias("u"), word_count(docs[text_col]).alias("size")).groupBy("group", "u").agg(F.sum("size").alias("size")).checkpoint()

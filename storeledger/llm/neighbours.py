@@ -13,11 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.vectors import compare_blocks, matrix, sample_vectors, usable_vectors
 
+# Parts hold about so many vectors, until there are as many parts as allowed.
+_PART_ROWS = 128
+
 
 def neighbour_graph(points: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other points of each point."""
@@ -115,33 +119,36 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
 
     Returns query_id, rank (from 1), vec_id and score (the distance in double
     precision), ties to the smaller id. A row is no neighbour of its own id. Vectors
-    that are null, zero or hold null or non-finite components take no part, nor do those
-    of another length than most. The router is fitted on at most ``sample_size`` vectors;
-    every vector is indexed. ``recall`` is the share of neighbours that the visited
+    that are null, zero or hold null or non-finite components take no part. Vectors of
+    different lengths are never compared; each length has its own index, or none if it
+    has few vectors. A router is fitted on at most ``sample_size`` vectors; every vector
+    is indexed. ``recall`` is the share of neighbours that the visited
     parts must cover on points kept out of the fit.
     """
     rows, asked = usable_vectors(vectors, id_col, vector_col), usable_vectors(queries, id_col, vector_col)
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     schema = f"query_id {rows.schema['id'].dataType.simpleString()}, vec_id {rows.schema['id'].dataType.simpleString()}, score double"
-    if lengths is None:
-        return vectors.sparkSession.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
-    rows, asked = (x.where(F.size("vector") == lengths["length"]) for x in (rows, asked))
-    sample = sample_vectors(rows, sample_size)
-    parts = max(1, min(max_parts, lengths["count"] // 128, len(sample) // 16))
-    fitted = vectors.sparkSession.sparkContext.broadcast(fit_router(sample, parts, k, recall) if parts > 1 else None)
+    routers: dict[int, tuple[Router, int]] = {}
+    for length, count in rows.groupBy(F.size("vector")).count().where(F.col("count") >= 2 * _PART_ROWS).collect():
+        sample = sample_vectors(rows.where(F.size("vector") == length), sample_size)
+        parts = min(max_parts, count // _PART_ROWS, len(sample) // 16)
+        if parts > 1:
+            routers[length] = fit_router(sample, parts, k, recall)
+    fitted = vectors.sparkSession.sparkContext.broadcast(routers)
 
     def route(visits_all: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if not batch.num_rows:
-                    continue
-                if fitted.value is None:
-                    visited = np.zeros((batch.num_rows, 1), dtype=np.int64)
-                else:
-                    router, visits = fitted.value
-                    visited = router.ranked(matrix(batch.column("vector")))[:, : visits if visits_all else 1]
-                at = np.repeat(np.arange(batch.num_rows), visited.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(visited.ravel(), pa.int32()), batch.column("id").take(pa.array(at)), batch.column("vector").take(pa.array(at))], ["part", "id", "vector"])
+                lengths = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
+                for length in np.unique(lengths).tolist():
+                    rows = np.flatnonzero(lengths == length)
+                    ids, points = (batch.column(c).take(pa.array(rows)) for c in ("id", "vector"))
+                    visited = np.zeros((len(rows), 1), dtype=np.int64)
+                    if length in fitted.value:
+                        router, visits = fitted.value[length]
+                        visited = router.ranked(matrix(points))[:, : visits if visits_all else 1]
+                    at = pa.array(np.repeat(np.arange(len(rows)), visited.shape[1]))
+                    # Parts of different lengths have different numbers.
+                    yield pa.RecordBatch.from_arrays([pa.array(visited.ravel() + length * max_parts, pa.int32()), ids.take(at), points.take(at)], ["part", "id", "vector"])
 
         return run
 

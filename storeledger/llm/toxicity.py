@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.labels import held_out, training_sample
-from storeledger.llm.text import hash_words, signed, text_slices
+from storeledger.llm.text import hash_words, mix, signed, text_slices
 
 DISCOUNT = 0.75
 MARGIN = 2.0
+# Each task remembers so many (2 to this power) of the word pairs that it has sent.
+_SENT_BITS = 22
 _PAIRED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
 _LONGER = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 _UNSPACED = f"({_PAIRED})(?=({_PAIRED}))|({_LONGER})(?=({_LONGER}{{1,3}}))"
@@ -42,9 +44,9 @@ def _spaced(text: Column) -> Column:
 class ToxicityModel:
     """Words that are much likelier in toxic texts, and by how much."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, shared: np.ndarray):
-        """``counts[c]`` holds each word's continuation count in class c, ``shared`` its share of those of the corpus."""
-        backoff = DISCOUNT * (counts > 0).sum(1, keepdims=True) * shared
+    def __init__(self, words: np.ndarray, counts: np.ndarray, shared: np.ndarray, types: np.ndarray):
+        """``counts[c]`` holds each word's continuation count in class c, ``shared`` its share of those of the corpus and ``types[c]`` the words of class c."""
+        backoff = DISCOUNT * types[:, None] * shared
         known = np.maximum(counts - DISCOUNT, 0)
         # Each class against what its back-off alone would give, as for a word that it does not know.
         likelier = np.log1p(np.divide(known, backoff, out=np.zeros_like(known), where=backoff > 0))
@@ -64,38 +66,73 @@ class ToxicityModel:
         return (sums[first[1:]] - sums[first[:-1]]) / np.sqrt(np.maximum(np.diff(first), 1))
 
 
-def _continuations(texts: DataFrame) -> DataFrame:
-    """Distinct (label, word, before): the hashed words of ``texts`` (text, label) and the words they follow, 0 at a start."""
+def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, end row, hashed words, the words before them, each text's first word); a text's first word follows 0."""
+    for lo, hi, data, bounds in text_slices(batch.column("text")):
+        words, _, _, first = hash_words(data, bounds, lower=True, letters=True)
+        before = np.append(np.uint64(0), words[:-1])[: len(words)]
+        before[first[:-1][first[:-1] < len(words)]] = 0
+        yield lo, hi, words, before, first
+
+
+def _class_counts(sample: DataFrame) -> DataFrame:
+    """Continuation counts of each word (word, ordinary, toxic) in labelled texts."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column("label").to_numpy(zero_copy_only=False)
-            for lo, hi, data, bounds in text_slices(batch.column("text")):
-                words, _, _, first = hash_words(data, bounds, lower=True, letters=True)
-                before = np.append(np.uint64(0), words[:-1])[: len(words)]
-                before[first[:-1][first[:-1] < len(words)]] = 0
+            for lo, hi, words, before, first in _pairs(batch):
                 label = np.repeat(labels[lo:hi], np.diff(first)).astype(np.int32)
-                order = np.lexsort((before, words, label))
-                label, words, before = label[order], words[order], before[order]
-                new = np.ones(len(words), dtype=bool)
-                new[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1]) | (label[1:] != label[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(label[new]), pa.array(signed(words[new])), pa.array(signed(before[new]))], ["label", "word", "before"])
+                yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(signed(words)), pa.array(signed(before))], ["label", "word", "before"])
+
+    found = sample.select("text", "label").mapInArrow(pairs, "label int, word long, before long").distinct()
+    return found.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
+
 
-    return texts.select("text", "label").mapInArrow(pairs, "label int, word long, before long").distinct()
+def _corpus_counts(texts: DataFrame, wanted: np.ndarray) -> dict[int | None, int]:
+    """Continuation counts over all texts: those of the sorted words ``wanted``, and under None the sum of all others.
 
+    Every distinct pair of words counts once. Each task leaves out most pairs that it has
+    sent before; a pair travels as one hash, and with its word only if that is wanted.
+    """
+    words_wanted = texts.sparkSession.sparkContext.broadcast(wanted)
 
-def _fit(sample: DataFrame, texts: DataFrame, max_words: int) -> ToxicityModel:
-    """The model of the labelled ``sample``, backed by the continuation counts of all ``texts``."""
-    classes = _continuations(sample).groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
-    classes = classes.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "word").limit(max_words)
-    corpus = _continuations(texts.withColumn("label", F.lit(0))).groupBy("word").agg(F.count("*").alias("n"))
-    # Words that no class knows need no value of their own, only their part of the total.
-    joined = corpus.join(classes, "word", "left").groupBy(F.when(F.col("toxic").isNotNull(), F.col("word")).alias("word"))
-    found = joined.agg(F.sum("n").alias("n"), F.max("ordinary").alias("ordinary"), F.max("toxic").alias("toxic")).toArrow()
-    total = max(pa.compute.sum(found["n"]).as_py() or 0, 1)
-    found = found.filter(pa.compute.is_valid(found["word"]))
-    counts = np.stack([found[c].to_numpy() for c in ("ordinary", "toxic")]).astype(np.float64)
-    return ToxicityModel(found["word"].to_numpy(), counts, found["n"].to_numpy() / total)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, known = np.zeros(1 << _SENT_BITS, dtype=np.uint64), words_wanted.value
+        for batch in batches:
+            for _, _, words, before, _ in _pairs(batch):
+                pair = np.maximum(mix(words + mix(before + np.uint64(1))), np.uint64(1))
+                place = (pair >> np.uint64(64 - _SENT_BITS)).astype(np.int64)
+                new = np.flatnonzero(sent[place] != pair)
+                pair, first = np.unique(pair[new], return_index=True)
+                sent[place[new[first]]] = pair
+                word = signed(words[new[first]])
+                at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
+                other = known[at] != word if len(known) else np.ones(len(word), dtype=bool)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(pair)), pa.array(word, mask=other)], ["pair", "word"])
+
+    found = texts.select("text").mapInArrow(pairs, "pair long, word long").distinct().groupBy("word").count().toArrow()
+    return dict(zip(found["word"].to_pylist(), found["count"].to_pylist()))
+
+
+def _fit(sample: DataFrame, texts: DataFrame) -> ToxicityModel:
+    """The model of the labelled ``sample``, backed by the continuation counts of all ``texts``.
+
+    Only words whose evidence can exceed the margin need a corpus count. If both classes
+    know a word, its evidence lies below the logarithm of ``a / b``, whatever the corpus
+    says; a word that no toxic text holds has none.
+    """
+    classes = _class_counts(sample).persist()
+    types = np.array(classes.agg(F.count_if(F.col("ordinary") > 0), F.count_if(F.col("toxic") > 0)).first(), dtype=np.float64)
+    a, b = ((F.col(c) - DISCOUNT) / float(max(t, 1)) for c, t in zip(("toxic", "ordinary"), types[::-1]))
+    found = classes.where((F.col("toxic") > 0) & ((F.col("ordinary") == 0) | (a > b * float(np.exp(MARGIN))))).toArrow()
+    classes.unpersist()
+    words = np.sort(found["word"].to_numpy())
+    order = np.argsort(found["word"].to_numpy())
+    corpus = _corpus_counts(texts, words)
+    shared = np.array([corpus.get(w, 0) for w in words.tolist()], dtype=np.float64) / max(sum(corpus.values()), 1)
+    counts = np.stack([found[c].to_numpy()[order] for c in ("ordinary", "toxic")]).astype(np.float64)
+    return ToxicityModel(words, counts, shared, types)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -112,34 +149,36 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return w[0] / scale, w[1]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", threshold: float = 0.5, max_labelled: int = 20_000, max_words: int = 2_000_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", threshold: float = 0.5, max_labelled: int = 20_000, carry: Column | None = None) -> DataFrame:
     """Toxicity of every text: ``id_col``, ``held_out``, ``score`` (0 to 1), ``predicted`` (score >= ``threshold``).
 
-    One row for each row of ``docs``; other columns are left out. The class models
-    learn from at most ``max_labelled`` labelled texts outside the held-out fifth of
-    ids and keep their ``max_words`` most frequent words; the shared counts cover all
-    words of all ``docs``. Null and empty texts score as a text without evidence. If the
+    One row for each row of ``docs``; other columns are left out, but ``carry`` may name
+    one that is returned as ``carried``, which saves joining the scores back. The class
+    models learn from at most ``max_labelled`` labelled texts outside the held-out fifth
+    of ids; the shared counts cover all words of all ``docs``. Null and empty texts score as a text without evidence. If the
     labelled texts lack one of the classes, every score is the share of class 1
     (0 without any labelled text).
     """
-    texts = docs.select(docs[id_col].alias("id"), _spaced(docs[text_col]).alias("text"))
+    carried = [] if carry is None else [carry.alias("carried")]
+    texts = docs.select(docs[id_col].alias("id"), _spaced(docs[text_col]).alias("text"), *carried)
     sample = training_sample(docs, labels, label_col, max_labelled, id_col, text_col).withColumn("text", _spaced(F.col("text")))
     kept_aside = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(4)) == 0
-    model = _fit(sample.where(~kept_aside), texts, max_words)
+    model = _fit(sample.where(~kept_aside), texts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.scores(data, bounds) for _, _, data, bounds in text_slices(batch.column("text"), 2 << 20)]
-            columns = [batch.column("id"), pa.array(np.concatenate([np.zeros(0), *found]))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "difference"])
+            kept = [c for c in batch.schema.names if c != "text"]
+            columns = [*[batch.column(c) for c in kept], pa.array(np.concatenate([np.zeros(0), *found]))]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "difference"])
 
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, difference double"
+    schema = texts.drop("text").withColumn("difference", F.lit(0.0)).schema
     aside = sample.where(kept_aside)
     known = aside.select(F.struct("id", "label").alias("id"), "text")
     known = known.mapInArrow(differences, f"id {known.schema['id'].dataType.simpleString()}, difference double").select("id.label", "difference").toArrow()
     y = known["label"].to_numpy().astype(np.float64)
     slope, intercept = _logistic(known["difference"].to_numpy(), y) if 0 < y.sum() < len(y) else (0.0, None)
     score = F.lit(float(y.mean()) if len(y) else 0.0) if intercept is None else 1 / (1 + F.exp(-(F.col("difference") * slope + intercept)))
-    out = texts.mapInArrow(differences, schema).select("id", held_out(F.col("id")).alias("held_out"), score.alias("score"))
+    out = texts.mapInArrow(differences, schema).select("id", held_out(F.col("id")).alias("held_out"), score.alias("score"), *["carried" for _ in carried])
     return out.withColumn("predicted", (F.col("score") >= threshold).cast("int")).withColumnRenamed("id", id_col)

@@ -105,6 +105,21 @@ def test_nearest_neighbours_reach_the_recall_with_exact_distances(vectors):
     assert len(got) == 150 and hits >= 0.9 * 1500
 
 
+def test_vectors_of_each_length_find_their_own_neighbours(spark):
+    rng = np.random.default_rng(3)
+    rows = {i: rng.standard_normal(n) for i, n in enumerate([8] * 700 + [5] * 300 + [3] * 4 + [2])}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "vec_id long, embedding array<double>").repartition(3)
+    got: dict[int, set] = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 20 = 0 OR vec_id >= 1000")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = wanted = 0
+    for q in [*range(0, 1000, 20), *range(1000, 1005)]:
+        near = sorted((np.linalg.norm(v - rows[q]), i) for i, v in rows.items() if len(v) == len(rows[q]) and i != q)[:10]
+        assert len(got.get(q, ())) == len(near)
+        hits, wanted = hits + len({i for _, i in near} & got.get(q, set())), wanted + len(near)
+    assert hits >= 0.9 * wanted
+
+
 def test_near_duplicate_vectors_equal_all_pairs(vectors):
     base, rows = vectors
     unit = base / np.linalg.norm(base, axis=1, keepdims=True)

@@ -140,7 +140,7 @@ def test_line_dedup_removes_later_copies_of_any_length(spark):
 def test_source_mix_comes_near_its_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "b", "ü", None])) for i in range(600)] + [(600, None, "a")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'x' AS mix_size", "'x' AS mix_group", "'x' AS target")
     mix = mix_sources(docs, source_key_array(docs))
     taken = Counter()
     for r in mix.documents.collect():
