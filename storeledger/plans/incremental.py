@@ -5,6 +5,7 @@ Layout of an output folder written by :func:`run_reports`:
 
 ``manifest/``           every arrival, classified (overwritten each run)
 ``quarantine/``         order exports that could not be ingested
+``rule_quarantine/``    promotion rule entries that were skipped, with the reason
 ``store_report/``       partitioned by report_date and store
 ``daily_report/``       partitioned by report_date
 ``weekly_report/``, ``monthly_report/``  partitioned by period
@@ -24,6 +25,7 @@ from storeledger.plans.landing_jobs import EARLIER_RUN_END, timestamp
 from storeledger.plans.ledger import Ledger
 from storeledger.plans.reports import all_store_daily, monthly, weekly
 from storeledger.sources import landing
+from storeledger.sources.rules import rule_entry_rejects
 from storeledger.sources.sinks import (
     REPORT_ORDER,
     append_rows,
@@ -117,6 +119,7 @@ def run_reports(
     out = out_dir.rstrip("/")
     overwrite_table(ledger.manifest, f"{out}/manifest")
     overwrite_table(ledger.rejects, f"{out}/quarantine")
+    overwrite_table(rule_entry_rejects(ledger.table("rule_entries")), f"{out}/rule_quarantine")
 
     ready = _current_content(ledger, ledger.pairing)
     if table_exists(spark, f"{out}/done"):
@@ -135,9 +138,15 @@ def run_reports(
     report = Ledger(spark, tables_dir, files_with_rows=ledger.files.where("usable"), only=todo).store_report
     store_path = f"{out}/store_report"
     schema, partitions = report.schema, ["report_date", "store"]
-    if table_exists(spark, store_path):
+    if table_exists(spark, store_path) and table_exists(spark, f"{out}/done"):
         previous = read_reports(spark, store_path, schema, partitions).join(todo.select(*BATCH), BATCH, "left_semi")
-        append_rows(previous.withColumn("replaced_at", timestamp(run_at)), f"{out}/report_history")
+        # A run that stopped after this point may have replaced reports already:
+        # the history then holds the earlier version, and must not get the new one.
+        run = spark.read.parquet(f"{out}/done").select("reported_at").distinct().count()
+        if table_exists(spark, f"{out}/report_history"):
+            kept = spark.read.parquet(f"{out}/report_history").where(F.col("run") == run)
+            previous = previous.join(kept.select(*BATCH).distinct(), BATCH, "left_anti")
+        append_rows(previous.withColumns({"replaced_at": timestamp(run_at), "run": F.lit(run)}), f"{out}/report_history")
     store_rows = write_partitions(report, store_path, partitions, REPORT_ORDER, todo)
 
     dates = todo.select("report_date").distinct()
