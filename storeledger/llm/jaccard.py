@@ -86,6 +86,8 @@ class PrefixTree:
     """Sorted sets in a tree where each edge carries the n-grams that all sets below have next."""
 
     def __init__(self, sets: list[np.ndarray]):
+        grams, count = np.unique(np.concatenate([np.zeros(0, dtype=_U), *sets]), return_counts=True)
+        self.shared = grams[count > 1]  # only these can be in common
         order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
         ordered = [sets[i] for i in order]
         shared = [0]
@@ -93,10 +95,11 @@ class PrefixTree:
             n = min(len(a), len(b))
             differ = a[:n] != b[:n]
             shared.append(int(differ.argmax()) if differ.any() else n)
+        self.nodes: list[list] = []  # each node before its children
         self.root = self._node(order, ordered, shared, 0, len(order), 0)
 
     def _node(self, order, ordered, shared, lo: int, hi: int, depth: int):
-        """(n-grams of the edge, smallest and largest set below, depth below the edge, sets that end or stand alone here, children)."""
+        """[n-grams of the edge as bits, those up to its end, smallest and largest set below, depth below the edge, sets that end or stand alone here, children, one of the sets below if all are connected, else -1]."""
         root: list = []
         waiting = [(root, lo, hi, depth)]
         while waiting:
@@ -105,7 +108,10 @@ class PrefixTree:
             below = len(ordered[lo]) if hi - lo == 1 else min(shared[lo + 1 : hi])
             children: list = []
             ending = [order[i] for i in range(lo, hi) if len(ordered[i]) == below]
-            siblings.append((ordered[lo][depth:below], min(lengths), max(lengths), below, ending, children))
+            edge = ordered[lo][depth:below]
+            end = int(np.searchsorted(self.shared, edge[-1], side="right")) if len(edge) else 0
+            siblings.append([self._bits(edge), end, min(lengths), max(lengths), below, ending, children, -1])
+            self.nodes.append(siblings[-1])
             at = next((i for i in range(lo, hi) if len(ordered[i]) > below), hi)
             while at < hi:
                 end = at + 1
@@ -115,31 +121,50 @@ class PrefixTree:
                 at = end
         return root[0]
 
+    def _bits(self, grams: np.ndarray) -> int:
+        """The shared n-grams among ``grams`` as the bits of a number, so that common ones are counted in one step."""
+        at = np.searchsorted(self.shared, grams)
+        inside = at < len(self.shared)
+        at = at[inside][self.shared[at[inside]] == grams[inside]]
+        bits = np.zeros(len(self.shared), dtype=np.uint8)
+        bits[at] = 1
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def settle(self, find: Callable[[int], int]) -> None:
+        """Mark the branches whose sets are all connected by now."""
+        for node in reversed(self.nodes):
+            if node[7] < 0:
+                below = [*node[5], *(child[7] for child in node[6])]
+                if min(below) >= 0 and len({find(i) for i in below}) == 1:
+                    node[7] = below[0]
+
     def similar(self, wanted: np.ndarray, percent: int, skip: Callable[[int], bool]) -> Iterator[int]:
         """Sets that reach ``percent`` with ``wanted``, without those that ``skip`` names when they come up."""
-        n, waiting = len(wanted), [(self.root, 0)]
+        n, bits, waiting = len(wanted), self._bits(wanted), [(self.root, 0)]
         while waiting:
-            (grams, least, most, depth, ending, children), overlap = waiting.pop()
-            if 100 * min(n, most) < percent * max(n, least) or not children and all(map(skip, ending)):
-                continue
-            if len(grams):
-                at = np.searchsorted(wanted, grams)
-                overlap += int(np.count_nonzero(wanted[np.minimum(at, n - 1)] == grams))
-                left = n - int(at[-1])
-            else:
-                left = n
-            # With all that remains in common, would the smallest set below reach the threshold?
-            reach = overlap + min(left, most - depth)
-            if (100 + percent) * reach < percent * (n + least):
+            (grams, end, least, most, depth, ending, children, joined), overlap = waiting.pop()
+            if 100 * min(n, most) < percent * max(n, least) or joined >= 0 and skip(joined):
                 continue
-            if 100 * overlap >= percent * (n + depth - overlap):
+            overlap += (grams & bits).bit_count()
+            if children:
+                # With all that remains in common, would the smallest set below reach the threshold?
+                reach = overlap + min((bits >> end).bit_count(), most - depth)
+                if (100 + percent) * reach < percent * (n + least):
+                    continue
+                waiting += [(child, overlap) for child in children]
+            if ending and 100 * overlap >= percent * (n + depth - overlap):
                 yield from (i for i in ending if not skip(i))
-            waiting += [(child, overlap) for child in children]
 
 
-def join_sets(names: np.ndarray, sets: list[np.ndarray], queries: range, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links (larger name, smaller name) that connect what the similar pairs between ``queries`` and all sets connect."""
+def join_sets(names: np.ndarray, sets: list[np.ndarray], queries: range, percent: int, linked: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links (larger name, smaller name) that connect what the similar pairs between ``queries`` and all sets connect.
+
+    The sets marked in ``linked`` are known to be connected with one another.
+    """
     root = list(range(len(sets)))
+    if linked is not None and linked.any():
+        first = int(linked.argmax())
+        root = [first if known else i for i, known in enumerate(linked.tolist())]
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -147,7 +172,9 @@ def join_sets(names: np.ndarray, sets: list[np.ndarray], queries: range, percent
         return i
 
     tree = PrefixTree(sets)
-    for q in queries:
+    for done, q in enumerate(queries):
+        if done & (done - 1) == 0:
+            tree.settle(find)
         # Sets that are connected already need no further link.
         for other in tree.similar(sets[q], percent, lambda i: find(i) == find(q)):
             a, b = find(q), find(other)
@@ -172,7 +199,7 @@ def _join(percent: int) -> Callable[[pa.Table], pa.Table]:
         # Asking sets come first; a set that came more than once is taken once.
         order = np.lexsort((names, ~asking))
         order = order[np.sort(np.unique(names[order], return_index=True)[1])]
-        a, b = join_sets(names[order], _unpack(rows["shingles"].take(pa.array(order))), range(int(asking[order].sum())), percent)
+        a, b = join_sets(names[order], _unpack(rows["shingles"].take(pa.array(order))), range(int(asking[order].sum())), percent, rows["linked"].to_numpy()[order] if "linked" in rows.column_names else None)
         return pa.table({"a": a, "b": b})
 
     return join
@@ -208,8 +235,8 @@ def _join_large(sets: DataFrame, percent: int, size: int) -> DataFrame:
     dealt = compared.join(blocks.where("parts > 0"), "cluster")
     block, part = (F.pmod(F.xxhash64("name"), F.col(c)).cast("int") for c in ("blocks", "parts"))
     every_block, every_part = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("blocks", "parts"))
-    members = dealt.select("cluster", block.alias("block"), every_part.alias("part"), "name", "shingles", F.lit(False).alias("asking"))
-    asking = dealt.where("NOT linked").select("cluster", every_block.alias("block"), part.alias("part"), "name", "shingles", F.lit(True).alias("asking"))
+    members = dealt.select("cluster", block.alias("block"), every_part.alias("part"), "name", "shingles", "linked", F.lit(False).alias("asking"))
+    asking = dealt.where("NOT linked").select("cluster", every_block.alias("block"), part.alias("part"), "name", "shingles", "linked", F.lit(True).alias("asking"))
     return members.unionByName(asking).groupBy("cluster", "block", "part").applyInArrow(_join(percent), "a long, b long").union(links)
 
 
@@ -273,7 +300,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
         return rows.select("text").mapInArrow(run, "name long, shingles binary").join(wanted, "name").select("cluster", "name", "shingles")
 
-    links = _join_small(sets_of(clusters.where(F.col("n") <= cluster_size)), percent)
+    links = _join_small(sets_of(clusters.where(F.col("n") <= cluster_size)).dropDuplicates(["name"]), percent)
     large = clusters.where(F.col("n") > cluster_size)
     if not large.isEmpty():
         links = links.union(_join_large(sets_of(large).dropDuplicates(["name"]).checkpoint(), percent, cluster_size))
