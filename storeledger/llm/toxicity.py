@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from storeledger.llm.text import hash_words, mix, signed, text_slices
 
 DISCOUNT = 0.75
 MARGIN = 2.0
-# Each task remembers so many (2 to this power) of the word pairs that it has sent.
-_SENT_BITS = 22
+# A task packs about so many word pairs together.
+_PAIRS_AT_ONCE = 2_000_000
 _PAIRED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
 _LONGER = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 _UNSPACED = f"({_PAIRED})(?=({_PAIRED}))|({_LONGER})(?=({_LONGER}{{1,3}}))"
@@ -92,27 +93,68 @@ def _class_counts(sample: DataFrame) -> DataFrame:
 def _corpus_counts(texts: DataFrame, wanted: np.ndarray) -> dict[int | None, int]:
     """Continuation counts over all texts: those of the sorted words ``wanted``, and under None the sum of all others.
 
-    Every distinct pair of words counts once. Each task leaves out most pairs that it has
-    sent before; a pair travels as one hash, and with its word only if that is wanted.
+    Every distinct pair of words counts once. Pairs travel as 64-bit hashes, packed in
+    rows of equal first two bytes, which leaves six bytes for each; only pairs of a
+    wanted word name the word.
     """
     words_wanted = texts.sparkSession.sparkContext.broadcast(wanted)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent, known = np.zeros(1 << _SENT_BITS, dtype=np.uint64), words_wanted.value
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        """One row for all pairs with equal first two bytes."""
+        pair = np.unique(np.concatenate(found))
+        bucket = (pair >> np.uint64(48)).astype(np.int32)
+        begin = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(pair)])
+        return rows_of(bucket[begin], np.zeros(len(begin), dtype=np.int64), pair, begin)
+
+    def rows_of(bucket: np.ndarray, word: np.ndarray, pair: np.ndarray, begin: np.ndarray) -> pa.RecordBatch:
+        offsets, low = (np.append(begin, len(pair)) * 6).astype(np.int32), pair.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+        pairs = pa.BinaryArray.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(low))])
+        return pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(word), pairs], ["bucket", "word", "pairs"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, found, size = words_wanted.value, [], 0
         for batch in batches:
             for _, _, words, before, _ in _pairs(batch):
-                pair = np.maximum(mix(words + mix(before + np.uint64(1))), np.uint64(1))
-                place = (pair >> np.uint64(64 - _SENT_BITS)).astype(np.int64)
-                new = np.flatnonzero(sent[place] != pair)
-                pair, first = np.unique(pair[new], return_index=True)
-                sent[place[new[first]]] = pair
-                word = signed(words[new[first]])
-                at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
-                other = known[at] != word if len(known) else np.ones(len(word), dtype=bool)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(pair)), pa.array(word, mask=other)], ["pair", "word"])
-
-    found = texts.select("text").mapInArrow(pairs, "pair long, word long").distinct().groupBy("word").count().toArrow()
-    return dict(zip(found["word"].to_pylist(), found["count"].to_pylist()))
+                pair, word = mix(words + mix(before + np.uint64(1))), signed(words)
+                if len(known):
+                    hit = known[np.minimum(np.searchsorted(known, word), len(known) - 1)] == word
+                    few, first = np.unique(pair[hit], return_index=True)
+                    yield rows_of((few >> np.uint64(48)).astype(np.int32), word[hit][first], few, np.arange(len(few)))
+                    pair = pair[~hit]
+                found.append(pair)
+                size += len(pair)
+                if size >= _PAIRS_AT_ONCE:
+                    yield packed(found)
+                    found, size = [], 0
+        if size:
+            yield packed(found)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, word = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+        def counted(pair: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
+            _, first = np.unique(pair, return_index=True)
+            words, counts = np.unique(word[first], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts.astype(np.int64))], ["word", "n"])
+
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("pairs")).to_numpy() // 6
+            low = np.frombuffer(b"".join(batch.column("pairs").to_pylist()), dtype=np.uint8).reshape(-1, 6)
+            full = np.zeros((len(low), 8), dtype=np.uint8)
+            full[:, :6] = low
+            bucket = np.repeat(batch.column("bucket").to_numpy().astype(np.uint64), sizes) << np.uint64(48)
+            pair = np.append(pair, full.view("<u8").ravel() | bucket)
+            word = np.append(word, np.repeat(batch.column("word").to_numpy(), sizes))
+            # Rows come by bucket; the last one may go on in the next batch.
+            if len(pair):
+                done = int(np.searchsorted(pair >> np.uint64(48), pair[-1] >> np.uint64(48)))
+                yield counted(pair[:done], word[:done])
+                pair, word = pair[done:], word[done:]
+        yield counted(pair, word)
+
+    rows = texts.select("text").mapInArrow(pack, "bucket int, word long, pairs binary").repartition("bucket").sortWithinPartitions("bucket")
+    found = rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    return {word or None: n for word, n in zip(found["word"].to_pylist(), found["n"].to_pylist())}
 
 
 def _fit(sample: DataFrame, texts: DataFrame) -> ToxicityModel:
