@@ -2,11 +2,12 @@
 
 A passage is any row of ``window`` consecutive words. Every window is filed under an
 anchor, the smallest hashed word group in it, so that equal windows have equal anchors.
-Text around an anchor that occurs in one place only cannot repeat and is dropped. What
-is left forms small shards by anchor. Each shard gets a suffix automaton of its text
-that knows how often each row of words occurs; its text is then streamed through the
-automaton for the longest row, up to each word, that occurs again. Rows of at least
-``window`` words mark what is removed.
+Text around an anchor that occurs in one place only cannot repeat and is dropped. Where
+all places of an anchor have the same surroundings, these repeat as a whole. What is left
+forms small shards by anchor; only here are words sent, once for each different
+surroundings. Each shard gets a suffix automaton of its text that knows how often each row
+of words occurs; its text is then streamed through the automaton for the longest row, up
+to each word, that occurs again. Rows of at least ``window`` words mark what is removed.
 
 Sending text to the automaton of its own shard, instead of all automata to all text,
 keeps the work in proportion to the input.
@@ -26,15 +27,16 @@ from storeledger.llm.text import hash_shingles, hash_stretches, hash_words, mix,
 from storeledger.session import ensure_checkpoint_dir
 
 _U = np.uint64
-_GROUP = 5
+_SPANS = "anchor long, passage long, start int, end int"
 
 
 def anchored_runs(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(anchor hash, text, first window, last window) for each run of windows of a text that have one anchor.
 
-    Windows are numbered by their first word, in the order of ``words``.
+    Windows are numbered by their first word, in the order of ``words``. Anchors are half
+    a window long: shorter ones would meet by chance in a large corpus.
     """
-    size = min(_GROUP, window)
+    size = (window + 1) // 2
     groups = hash_shingles(words, size)
     starts = len(words) - window + 1
     if starts <= 0:
@@ -120,59 +122,60 @@ class SuffixAutomaton:
         return out
 
 
-def _spans(rows: list[dict], window: int) -> Iterator[tuple[int, int, int, int]]:
-    """(anchor, passage, start, end) of what repeats in the passages of one anchor."""
-    if sum(r["places"] for r in rows) < 2:
-        return
-    sequences = [np.frombuffer(r["words"], dtype=_U).tolist() for r in rows]
-    if len(rows) == 1:
-        yield rows[0]["anchor"], rows[0]["passage"], 0, len(sequences[0])
-        return
+def _shard_spans(anchor: int, shard: dict[int, list], window: int) -> Iterator[tuple[int, int, int, int]]:
+    """(anchor, passage, start, end) of what repeats in the passages of one anchor, given as {passage: [places, words]}."""
+    sequences = {name: np.frombuffer(words, dtype=_U).tolist() for name, (places, words) in shard.items() if places and words}
     automaton = SuffixAutomaton()
-    for row, sequence in zip(rows, sequences):
-        automaton.add(sequence, row["places"])
+    for name, sequence in sequences.items():
+        automaton.add(sequence, shard[name][0])
     automaton.finish()
-    for row, sequence in zip(rows, sequences):
+    for name, sequence in sequences.items():
         for start, end in automaton.repeated(sequence, window):
-            yield row["anchor"], row["passage"], start, end
+            yield anchor, name, start, end
 
 
-def _repeats(passages: DataFrame, window: int, shard: int) -> DataFrame:
-    """(anchor, passage, start, end) for ``passages`` (anchor, passage, places, words)."""
-    schema = "anchor long, passage long, start int, end int"
+def _repeats_by_automaton(passages: DataFrame, words: DataFrame, window: int) -> DataFrame:
+    """(anchor, passage, start, end) for ``passages`` (anchor, passage, places), whose ``words`` (anchor, passage, words) may hold copies and others."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[dict] = []
-        found: list[tuple] = []
+        anchor, shard = None, {}
         for batch in batches:
-            for row in batch.to_pylist():
-                if waiting and row["anchor"] != waiting[0]["anchor"]:
-                    found += _spans(waiting, window)
-                    waiting = []
-                waiting.append(row)
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(list(zip(*found)) or [[]] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["anchor", "passage", "start", "end"])
-            found = []
-        found += _spans(waiting, window) if waiting else []
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(list(zip(*found)) or [[]] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["anchor", "passage", "start", "end"])
+            found: list[tuple] = []
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if row[0] != anchor:
+                    found += _shard_spans(anchor, shard, window)
+                    anchor, shard = row[0], {}
+                entry = shard.setdefault(row[1], [None, None])
+                entry[0], entry[1] = entry[0] or row[2], entry[1] or row[3]
+            yield table(found)
+        yield table(list(_shard_spans(anchor, shard, window)))
+
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["anchor", "passage", "start", "end"])
+
+    # One shuffle brings the places and the words of an anchor together.
+    rows = passages.select("anchor", "passage", "places", F.lit(None).cast("binary").alias("words"))
+    rows = rows.union(words.select("anchor", "passage", F.lit(None).cast("long"), "words"))
+    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(stream, _SPANS)
+
+
+def _repeats_by_window(passages: DataFrame, words: DataFrame, window: int) -> DataFrame:
+    """The same, counting window by window, for anchors with too many surroundings for one task."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, words in enumerate(batch.column("words")):
-                words = np.frombuffer(words.as_py(), dtype=_U)
-                starts = np.arange(len(words) - window + 1)
-                hashes = signed(hash_stretches(words, starts, starts + window))
+            for i, found in enumerate(batch.column("words")):
+                found = np.frombuffer(found.as_py(), dtype=_U)
+                starts = np.arange(len(found) - window + 1)
+                hashes = signed(hash_stretches(found, starts, starts + window))
                 columns = [pa.array(np.full(len(hashes), batch.column(c)[i].as_py())) for c in ("anchor", "passage", "places")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes)], ["anchor", "passage", "places", "start", "hash"])
 
-    sizes = passages.groupBy("anchor").agg(F.count("*").alias("n"))
-    sized = passages.join(sizes, "anchor")
-    columns = ["anchor", "passage", "places", "words"]
-    few = sized.where(F.col("n") <= shard).select(*columns).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(stream, schema)
-    # An anchor with very many surroundings would be one large task. Its windows are counted one by one instead.
-    each = sized.where(F.col("n") > shard).select(*columns).mapInArrow(windows, "anchor long, passage long, places long, start int, hash long")
+    each = passages.select("anchor", "passage", "places").join(words.dropDuplicates(["anchor", "passage"]), ["anchor", "passage"])
+    each = each.mapInArrow(windows, "anchor long, passage long, places long, start int, hash long")
     again = each.groupBy("anchor", "hash").agg(F.sum("places").alias("total")).where("total > 1")
-    many = each.join(again, ["anchor", "hash"]).select("anchor", "passage", "start", (F.col("start") + window).alias("end"))
-    return few.union(many)
+    return each.join(again, ["anchor", "hash"]).select("anchor", "passage", "start", (F.col("start") + window).cast("int").alias("end"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, shard: int = 5000) -> DataFrame:
@@ -188,46 +191,71 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ensure_checkpoint_dir(spark)
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("name"))
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("name").to_numpy().view(_U)
-            for lo, _, data, bounds in text_slices(batch.column("text"), 4 << 20):
-                words, _, _, first = hash_words(data, bounds)
-                anchor, text, begin, _ = anchored_runs(words, first, window)
-                place = mix(names[lo + text] + mix((begin - first[text]).astype(_U)))
-                yield pa.RecordBatch.from_arrays([signed(anchor), signed(place)], ["anchor", "place"])
-
-    # Copies of a whole text count as one place here, so only other repeats are followed up.
-    shared = rows.select("name", "text").mapInArrow(anchors, "anchor long, place long").groupBy("anchor").agg(F.min("place").alias("least"), F.max("place").alias("most"))
-    shared = shared.where("least != most").select("anchor").checkpoint()
-    table = spark.sparkContext.broadcast(key_filter(shared, "anchor"))
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """(words, anchor, place, first window, last window, name, first window in its text) of the runs of some texts, each text once as far as known."""
         seen: set[int] = set()
         for batch in batches:
             names = batch.column("name").to_numpy()
             for lo, _, data, bounds in text_slices(batch.column("text"), 4 << 20):
                 words, _, _, first = hash_words(data, bounds)
                 anchor, text, begin, end = anchored_runs(words, first, window)
-                known = np.array([name in seen or seen.add(name) is not None for name in names[lo : lo + len(bounds) - 1].tolist()], dtype=bool)
-                wanted = np.flatnonzero(possible(table.value, anchor) & ~known[text])
-                anchor, text, begin, end = anchor[wanted], text[wanted], begin[wanted], end[wanted]
-                found = [words[a : b + window] for a, b in zip(begin.tolist(), end.tolist())]
-                hashed = hash_stretches(words, begin, end + window)
-                columns = [signed(anchor), signed(hashed), names[lo + text], (begin - first[text]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([x.tobytes() for x in found], pa.binary())], ["anchor", "passage", "name", "at", "words"])
+                new = np.array([not (name in seen or seen.add(name)) for name in names[lo : lo + len(bounds) - 1].tolist()], dtype=bool)[text]
+                anchor, text, begin, end = anchor[new], text[new], begin[new], end[new]
+                name, at = names[lo + text], begin - first[text]
+                yield words, anchor, mix(name.view(_U) + mix(at.astype(_U))), begin, end, name, at
             if len(seen) > 1_000_000:
                 seen.clear()
 
-    places = rows.select("name", "text").mapInArrow(passages, "anchor long, passage long, name long, at int, words binary")
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, anchor, place, *_ in runs(batches):
+            yield pa.RecordBatch.from_arrays([signed(anchor), signed(place)], ["anchor", "place"])
+
+    # Copies of a whole text count as one place here, so only other repeats are followed up.
+    texts = rows.select("name", "text")
+    shared = texts.mapInArrow(anchors, "anchor long, place long").groupBy("anchor").agg(F.min("place").alias("least"), F.max("place").alias("most"))
+    shared = shared.where("least != most").select("anchor").checkpoint()
+    known = spark.sparkContext.broadcast(key_filter(shared, "anchor"))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, *columns in runs(batches):
+            wanted = np.flatnonzero(possible(known.value, columns[0]))
+            anchor, place, begin, end, name, at = (column[wanted] for column in columns)
+            passage = hash_stretches(words, begin, end + window)
+            columns = [signed(anchor), signed(passage), signed(place), name, at.astype(np.int32), (end - begin + window).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "passage", "place", "name", "at", "length"])
+
+    places = texts.mapInArrow(passages, "anchor long, passage long, place long, name long, at int, length int")
     # Copies go before the join, so that the join may deal the rows of a frequent anchor to several tasks.
-    places = places.dropDuplicates(["anchor", "name", "at"]).join(shared, "anchor").checkpoint()
-    distinct = places.groupBy("anchor", "passage").agg(F.count("*").alias("places"), F.first("words").alias("words"))
-    spans = places.select("anchor", "passage", "name", "at").join(_repeats(distinct, window, shard), ["anchor", "passage"])
+    places = places.dropDuplicates(["anchor", "place"]).join(shared, "anchor").checkpoint()
+    distinct = places.groupBy("anchor", "passage").agg(F.count("*").alias("places"), F.min("place").alias("place"), F.first("length").alias("length"))
+    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("n"))
+    distinct = distinct.join(sizes, "anchor").checkpoint()
+
+    def words_of(listed: DataFrame) -> DataFrame:
+        """(anchor, passage, words) at one place of each listed passage, and at a few other places."""
+        table = spark.sparkContext.broadcast(key_filter(listed, "place"))
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for words, anchor, place, begin, end, *_ in runs(batches):
+                wanted = np.flatnonzero(possible(table.value, place))
+                begin, end = begin[wanted], end[wanted] + window
+                found = pa.array([words[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(signed(anchor[wanted])), pa.array(signed(hash_stretches(words, begin, end))), found], ["anchor", "passage", "words"])
+
+        return texts.mapInArrow(fetch, "anchor long, passage long, words binary")
+
+    few, many = distinct.where((F.col("n") > 1) & (F.col("n") <= shard)), distinct.where(F.col("n") > shard)
+    repeats = distinct.where("n = 1 AND places > 1").select("anchor", "passage", F.lit(0).alias("start"), F.col("length").alias("end"))
+    repeats = repeats.union(_repeats_by_automaton(few, words_of(few), window))
+    if not many.isEmpty():
+        repeats = repeats.union(_repeats_by_window(many, words_of(many), window))
+    spans = places.select("anchor", "passage", "name", "at").join(repeats, ["anchor", "passage"])
     spans = spans.select("name", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
     # A text that occurs more than once as a whole is repeated throughout, if it has a window.
     copies = rows.where("text IS NOT NULL").groupBy("name").count().where("count > 1").select("name", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))
     spans = spans.union(copies).groupBy("name").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    # Stored first, so that the join may deal the copies of a frequent text to several tasks.
+    spans = spans.checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
