@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import golden
 import pyarrow.parquet as pq
 import pytest
 
@@ -103,3 +104,15 @@ def test_bulk_edit_entries_append_above_previous_seq(spark, data_root, tmp_path)
     assert after.select("rule_file", "seq").distinct().count() == after.count()
     # Appended entries with well-formed dates load as valid rules.
     assert rules_load(after).count() > rules_load(spark.read.parquet(os.path.join(tables_dir, "rule_entries.parquet"))).count()
+
+
+def test_search_finds_texts_of_any_length_anywhere_in_a_name(spark):
+    names = ["Mug", "mug mug", "머그컵 대", "a", "", None, "Ab%c_d", "가방 😀 S"]
+    texts = ["m", "G", "mu", "MUG", "ug m", "그컵", "컵 대", " ", "b%c_", "%", "", "😀 s", "mugs"]
+    catalog = [(i, str(i + 1), name, None, "1", "0.1", "O", None) for i, name in enumerate(names)]
+    ledger = Ledger(
+        spark, catalog_rows=spark.createDataFrame(catalog, golden.CATALOG_SCHEMA),
+        rule_edits=spark.createDataFrame(list(enumerate(texts)), "edit_id bigint, search_text string"),
+    )
+    expected = sorted((e, str(i + 1)) for e, text in enumerate(texts) for i, name in enumerate(names) if text == "" or text.lower() in (name or "").lower())
+    assert sorted((r.edit_id, r.product_id) for r in editor.product_search(ledger).collect()) == expected
