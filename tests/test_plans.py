@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from storeledger.operators.orders import option_summary
 from storeledger.plans import analytics, reports
 from storeledger.plans.ledger import Ledger
 
@@ -49,3 +50,14 @@ def test_order_line_scan_reads_only_used_columns(ledger):
     assert line_scans
     for s in line_scans:
         assert "ship_memo" not in s and "paid_at" not in s
+
+
+def test_code_for_each_order_line_stays_small_enough_to_be_compiled(spark, ledger, capsys):
+    # The JVM only interprets methods of more than 8000 bytes, which is many times slower.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        option_summary(ledger.current_lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
