@@ -61,3 +61,15 @@ def test_code_for_each_order_line_stays_small_enough_to_be_compiled(spark, ledge
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_pivot_fills_in_zeros_after_the_last_shuffle(spark):
+    rows = [("A", "2025-07-01", f"name {i}", f"option {i}", 1.0 + i) for i in range(30)]
+    rows += [("A", "2025-07-01", "name 0", "option 1", 5.0), ("A", "2025-07-01", "name 0", "option 1", 6.0), ("B", "2025-07-01", "name 0", "", 2.0)]
+    report = spark.createDataFrame(rows, "store string, report_date string, product_name string, option string, quantity double")
+    pivot = reports.long_pivot(report, "quantity")
+    plan = _plan(pivot)
+    assert 0 < plan.find("Generate") < plan.find("Exchange")
+    found = {tuple(r)[:1] + tuple(r)[2:4]: r["quantity"] for r in pivot.collect()}
+    assert len(found) == pivot.count() == 901
+    assert {k: v for k, v in found.items() if v} == {**{("A", f"name {i}", f"option {i}"): 1.0 + i for i in range(30)}, ("A", "name 0", "option 1"): 11.0, ("B", "name 0", ""): 2.0}
