@@ -25,6 +25,9 @@ from storeledger.session import ensure_checkpoint_dir
 
 _U = np.uint64
 _SPARE = 1.3
+# Least number of parts that range names are dealt to, and the bytes kept of each name besides its part.
+_PARTS = 256
+_KEY_BYTES = 5
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -82,6 +85,34 @@ def range_names(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else shingles[:0]
 
 
+def pack_ranges(keys: np.ndarray, names: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row for each part of the keys' order: the ends of its keys (5 bytes each) and the names of their sets (8 bytes each).
+
+    Rows of single keys would take twice the space in a shuffle.
+    """
+    part = ((keys >> _U(32)) * _U(parts)) >> _U(32)
+    order = np.argsort(part, kind="stable")
+    part, ends, names = part[order], keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES], names[order]
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+    pieces = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(part)])]
+    columns = [pa.array(part[starts].astype(np.int32)), pa.array([ends[x].tobytes() for x in pieces], pa.binary()), pa.array([names[x].tobytes() for x in pieces], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["part", "keys", "names"])
+
+
+def shared_ranges(rows: pa.Table) -> pa.Table:
+    """Links (a, b) from each set to the first one that has a range in common with it, for the packed keys of one part."""
+    ends = np.frombuffer(b"".join(rows["keys"].to_pylist()), dtype=np.uint8).reshape(-1, _KEY_BYTES)
+    keys = np.zeros((len(ends), 8), dtype=np.uint8)
+    keys[:, :_KEY_BYTES] = ends
+    keys, names = keys.view("<u8").ravel(), np.frombuffer(b"".join(rows["names"].to_pylist()), dtype=_U)
+    order = np.lexsort((names, keys))
+    keys, names = keys[order], names[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    first = np.repeat(names[starts], np.diff(np.append(starts, len(keys))))
+    linked = names != first
+    return pa.table({"a": signed(names[linked]), "b": signed(first[linked])})
+
+
 class PrefixTree:
     """Sorted sets in a tree where each edge carries the n-grams that all sets below have next."""
 
@@ -253,34 +284,28 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ensure_checkpoint_dir(spark)
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
 
-    def ranges(wanted: np.ndarray | None):
-        table = None if wanted is None else spark.sparkContext.broadcast(wanted)
+    # Each part is looked through by one task at a time, so their number follows the shuffle's.
+    parts = max(_PARTS, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                names, keys, n = [], [], 0
-                for shingles in shingle_sets(batch.column("text"), size):
-                    key = range_names(shingles, percent)
-                    if table is not None:
-                        key = key[possible(table.value, key)]
-                    if len(key):
-                        # To see whether a range has two sets, half a name is enough if it differs by range.
-                        names.append(np.full(len(key), set_name(shingles)) if table is not None else mix(key ^ set_name(shingles)) >> _U(33))
-                        keys.append(key)
-                        n += len(key)
-                    if n > 1 << 18:
-                        yield pa.RecordBatch.from_arrays([signed(np.concatenate(keys)), signed(np.concatenate(names))], ["key", "name"])
-                        names, keys, n = [], [], 0
-                if n:
-                    yield pa.RecordBatch.from_arrays([signed(np.concatenate(keys)), signed(np.concatenate(names))], ["key", "name"])
-
-        return rows.select("text").mapInArrow(run, "key long, name long")
-
-    tag = F.col("name").cast("int")
-    shared = ranges(None).groupBy("key").agg(F.min(tag).alias("least"), F.max(tag).alias("most")).where("least < most").select("key").checkpoint()
-    again = ranges(key_filter(shared, "key")).distinct().join(shared, "key").checkpoint()
-    again = again.join(again.groupBy("key").agg(F.min("name").alias("least")), "key")
-    candidates = connected_components(again.select(F.col("name").alias("a"), F.col("least").alias("b")))
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, names, n, seen = [], [], 0, set()
+            for shingles in shingle_sets(batch.column("text"), size):
+                name = set_name(shingles)
+                if name in seen:
+                    continue
+                seen.add(name)
+                keys.append(range_names(shingles, percent))
+                names.append(np.full(len(keys[-1]), name))
+                n += len(keys[-1])
+                if n > 1 << 20:
+                    yield pack_ranges(np.concatenate(keys), np.concatenate(names), parts)
+                    keys, names, n = [], [], 0
+            if n:
+                yield pack_ranges(np.concatenate(keys), np.concatenate(names), parts)
+
+    packed = rows.select("text").mapInArrow(ranges, "part int, keys binary, names binary")
+    candidates = connected_components(packed.groupBy("part").applyInArrow(shared_ranges, "a long, b long"))
     clusters = candidates.join(candidates.groupBy("component").agg(F.count("*").alias("n")), "component")
     clusters = clusters.select(F.col("node").alias("name"), F.col("component").alias("cluster"), "n").checkpoint()
 

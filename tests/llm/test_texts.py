@@ -7,11 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from storeledger.llm.byte_bpe import decode_texts, encode_texts
-from storeledger.llm.jaccard import similar_documents
+from storeledger.llm.jaccard import pack_ranges, shared_ranges, similar_documents
 from storeledger.llm.line_dedup import dedupe_lines
 from storeledger.llm.mixing import mix_sources, route, source_key, source_targets
 from storeledger.llm.passages import remove_repeats
@@ -90,6 +93,29 @@ def test_similar_documents_equal_all_pairs(docs, texts, cluster_size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_packed_ranges_are_small_and_link_the_sets_that_share_one():
+    rng = np.random.default_rng(3)
+    keys, names = rng.integers(0, 2**64, 100_000, dtype=np.uint64), rng.integers(0, 2**64, 100_000, dtype=np.uint64)
+    keys[-3:] = keys[0]
+    names[-1] = names[0]
+    packed = pa.Table.from_batches([pack_ranges(keys[:50_000], names[:50_000], 256), pack_ranges(keys[50_000:], names[50_000:], 256)])
+    assert packed.nbytes < 14 * len(keys)
+    links = pa.concat_tables([shared_ranges(packed.filter(pa.compute.equal(packed["part"], part))) for part in range(256)])
+    first, *others = sorted({int(names[0]), int(names[-3]), int(names[-2])})
+    found = {(a % 2**64, b % 2**64) for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist())}
+    assert found == {(other, first) for other in others}
+
+
+def test_texts_stay_in_place_when_few_documents_go(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline._without(docs, docs.where("doc_id < 5"))
+        assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(doc_id") == 0
+        assert kept.where("doc_id < 5").isEmpty() and kept.count() == docs.count() - 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("shard", [5000, 1])
 def test_repeated_passages_equal_counted_windows(docs, texts, shard):
     split = [words(t) for t in texts]
