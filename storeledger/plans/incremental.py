@@ -15,6 +15,7 @@ Layout of an output folder written by :func:`run_reports`:
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from storeledger.functions import month_start, week_start
 from storeledger.plans.landing_jobs import EARLIER_RUN_END, timestamp
 from storeledger.plans.ledger import Ledger
 from storeledger.plans.reports import all_store_daily, monthly, weekly
+from storeledger.session import ensure_checkpoint_dir
 from storeledger.sources import landing
 from storeledger.sources.rules import rule_entry_rejects
 from storeledger.sources.sinks import (
@@ -72,20 +74,25 @@ def _row_fingerprints(report: DataFrame) -> DataFrame:
     return report.groupBy(*BATCH).agg(F.count("*").alias("rows"), F.sum(row_hash).alias("digest"))
 
 
-def report_versioning(ledger: Ledger) -> DataFrame:
+def report_versioning(ledger: Ledger, history: str | None = None) -> DataFrame:
     """Batches whose report from the earliest usable order file differs from
-    the report of the current file."""
-    earliest = Ledger(
-        ledger.spark, ledger.tables_dir, root=ledger.root, checkpoint=ledger.checkpoint,
-        file_choice="earliest", **ledger._tables,
+    the report of the current file. Only batches with several order files are
+    reported, once from each of the two files. The replaced reports are appended
+    to the table at ``history``, with the time their successor landed."""
+    redelivered = ledger.materialize(
+        ledger.batches.where(F.col("order_arrivals") >= 2).select(
+            *BATCH, F.col("first_order_file_id").alias("old_file_id"), F.col("order_file_id").alias("new_file_id")
+        )
     )
-    redelivered = ledger.batches.where(F.col("order_arrivals") >= 2).select(
-        *BATCH, F.col("first_order_file_id").alias("old_file_id"), F.col("order_file_id").alias("new_file_id")
+    old_report, new_report = (
+        ledger.for_batches(redelivered.select(*BATCH, F.col(file_id).alias("order_file_id"))).store_report
+        for file_id in ("old_file_id", "new_file_id")
     )
-    old = _row_fingerprints(earliest.store_report.join(redelivered.select(*BATCH), BATCH, "left_semi"))
-    new = _row_fingerprints(ledger.store_report.join(redelivered.select(*BATCH), BATCH, "left_semi"))
+    if history:
+        old_report = ledger.materialize(old_report, dimension=False)
+    old, new = _row_fingerprints(old_report), _row_fingerprints(new_report)
     zero = F.lit(0).cast("bigint")
-    return (
+    changed = (
         redelivered.join(old.withColumnsRenamed({"rows": "old_rows", "digest": "old_digest"}), BATCH, "left")
         .join(new.withColumnsRenamed({"rows": "new_rows", "digest": "new_digest"}), BATCH, "left")
         .withColumns({"old_rows": F.coalesce("old_rows", zero), "new_rows": F.coalesce("new_rows", zero)})
@@ -95,6 +102,11 @@ def report_versioning(ledger: Ledger) -> DataFrame:
         )
         .select(*BATCH, "old_file_id", "new_file_id", "old_rows", "new_rows")
     )
+    if history:
+        changed = ledger.materialize(changed)
+        landed = ledger.files.select(F.col("file_id").alias("new_file_id"), F.col("arrived_at").alias("replaced_at"))
+        append_rows(old_report.join(changed.join(landed, "new_file_id").select(*BATCH, "replaced_at"), BATCH), history)
+    return changed
 
 
 # ---- runs that write the stored tables ---------------------------------
@@ -176,5 +188,6 @@ def incremental_catchup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_versioning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store-days whose report changed between the first and the current order file."""
-    return report_versioning(Ledger(spark, tables_dir))
+    """Store-days whose report changed between the first and the current order file; the replaced reports stay below ``spark.checkpoint.dir``."""
+    history = f"{ensure_checkpoint_dir(spark).rstrip('/')}/report-history-{uuid.uuid4().hex}"
+    return report_versioning(Ledger(spark, tables_dir), history)

@@ -10,6 +10,14 @@ from storeledger.plans.incremental import report_versioning
 from storeledger.plans.ledger import Ledger
 
 
+def test_only_redelivered_batches_are_reported_and_replaced_reports_are_kept(spark, data_root, tmp_path):
+    ledger = Ledger(spark, os.path.join(data_root, "sf0.001"))
+    changed = report_versioning(ledger, f"{tmp_path}/history").collect()
+    assert "summary" not in vars(ledger)  # the order lines of all batches
+    kept = spark.read.parquet(f"{tmp_path}/history").groupBy("store", "report_date").count().collect()
+    assert {tuple(r) for r in kept} == {(r.store, r.report_date, r.old_rows) for r in changed if r.old_rows}
+
+
 def test_versioning_matches_direct_comparison(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     latest = Ledger(spark, tables_dir)
