@@ -73,3 +73,11 @@ def test_pivot_fills_in_zeros_after_the_last_shuffle(spark):
     found = {tuple(r)[:1] + tuple(r)[2:4]: r["quantity"] for r in pivot.collect()}
     assert len(found) == pivot.count() == 901
     assert {k: v for k, v in found.items() if v} == {**{("A", f"name {i}", f"option {i}"): 1.0 + i for i in range(30)}, ("A", "name 0", "option 1"): 11.0, ("B", "name 0", ""): 2.0}
+
+
+def test_margin_pivot_shuffles_only_the_cells_with_sales(spark):
+    rows = [("A", "2025-07-01", "name 0", "option 0", 1.5), ("A", "2025-07-01", "name 1", "option 1", -2.0), ("A", "2025-07-01", "name 1", "option 0", None)]
+    pivot = reports.long_pivot(spark.createDataFrame(rows, "store string, report_date string, product_name string, option string, sales_margin double"), "sales_margin")
+    plan = _plan(pivot)
+    assert 0 < plan.find("Generate") < plan.find("Exchange")
+    assert sorted(tuple(r)[2:] for r in pivot.collect()) == [("name 0", "option 0", 1.5), ("name 0", "option 1", 0.0), ("name 1", "option 0", 0.0), ("name 1", "option 1", -2.0)]
