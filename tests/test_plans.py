@@ -81,3 +81,16 @@ def test_margin_pivot_shuffles_only_the_cells_with_sales(spark):
     plan = _plan(pivot)
     assert 0 < plan.find("Generate") < plan.find("Exchange")
     assert sorted(tuple(r)[2:] for r in pivot.collect()) == [("name 0", "option 0", 1.5), ("name 0", "option 1", 0.0), ("name 1", "option 0", 0.0), ("name 1", "option 1", -2.0)]
+
+
+def test_option_rows_stay_where_they_are_while_they_are_priced(ledger):
+    # Catalog, fallback decisions and promotion rules are small and go to the option rows instead.
+    plan = _plan(ledger.store_report.drop("order_count", "refund_count"))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_pivot_brings_cells_together_once_for_sums_and_lists(ledger):
+    plan = _plan(reports.long_pivot(ledger.store_report, "sales_margin")).split("Initial Plan")[0]
+    by_cell = [line for line in plan.splitlines() if "hashpartitioning(store" in line and "option" in line.split("hashpartitioning")[1] and "product_name" in line]
+    assert not by_cell
