@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from storeledger.functions import exact_sum, month_start, strip_unicode, week_start
 from storeledger.operators.orders import conform_order_lines
@@ -14,7 +15,7 @@ from storeledger.operators.rules import REWARD_FILE, rule_segments
 from storeledger.plans.ledger import Ledger
 from storeledger.plans.publish import SKETCH_SIZE
 from storeledger.session import ensure_checkpoint_dir
-from storeledger.sources.sinks import read_table_as, write_partitions
+from storeledger.sources.sinks import overwrite_table, read_table_as, table_exists
 
 FIGURES = ["units", "refund_units", "revenue", "net_revenue", "promotion", "net_profit"]
 BASE_DAYS = 7
@@ -23,11 +24,13 @@ BASE_DAYS = 7
 # ---- dashboard cube ----------------------------------------------------
 
 def store_day_figures(ledger: Ledger, path: str) -> DataFrame:
-    """Store what the cube needs of each of the ledger's store-days, by date and store.
+    """Store what the cube needs of each of the ledger's store-days, and return it with that of earlier calls.
 
-    A product has one row with its figures and one with a sketch of its orders, which
+    Each product of a store-day has one row with its figures and a sketch of its orders, which
     merges with those of other days, stores and products. Later days are added, and
-    corrected ones replaced, without reading the order lines of any other day.
+    corrected ones replaced, without reading the order lines of any other day: each call
+    writes a folder of its own, and of a store-day only the rows written last count. So the
+    number of files follows the size of the rows, not the number of store-days.
     """
     keys = ["report_date", "store", "product_id"]
     report = ledger.store_report.withColumnsRenamed({"quantity": "units", "refund_quantity": "refund_units"})
@@ -37,15 +40,22 @@ def store_day_figures(ledger: Ledger, path: str) -> DataFrame:
     # An order number counts once for each store that uses it.
     order = F.concat("store", F.lit("\0"), "order_no")
     sketches = lines.where(strip_unicode("order_no") != "").groupBy(*keys).agg(F.hll_sketch_agg(order, F.lit(SKETCH_SIZE)).alias("orders"))
-    rows = figures.unionByName(sketches, allowMissingColumns=True)
-    write_partitions(rows, path, ["report_date", "store"])
-    return read_table_as(ledger.spark, path, rows.schema)
+    rows = figures.join(sketches, keys, "full")
+    schema = StructType([*rows.schema.fields, StructField("written", LongType())])
+    last = read_table_as(ledger.spark, path, schema).agg(F.max("written")).first()[0] if table_exists(ledger.spark, path) else None
+    overwrite_table(rows, f"{path}/written={(last or 0) + 1}")
+    stored = read_table_as(ledger.spark, path, schema)
+    if last is None:
+        return stored.drop("written")
+    latest = stored.groupBy("report_date", "store").agg(F.max("written").alias("written"))
+    return stored.join(latest, ["report_date", "store", "written"], "left_semi").drop("written")
 
 
 def dashboard_cube(days: DataFrame) -> DataFrame:
     """Key figures by day, week and month for every store, product, both and neither.
 
-    ``days`` comes from :func:`store_day_figures`. ``store`` or ``product_id`` is null
+    ``days`` comes from :func:`store_day_figures` and has one row for each store-day and
+    product, which is that day's row of the cube. ``store`` or ``product_id`` is null
     where all count together. Totals over stores and products are taken once, by day;
     weeks and months add up those rows.
     """
@@ -53,17 +63,24 @@ def dashboard_cube(days: DataFrame) -> DataFrame:
     # The union of no sketch at all has another size than ours, so it may not go on to the next sum.
     orders = F.when(F.count("orders") > 0, F.hll_union_agg("orders")).alias("orders")
     totals = [*[exact_sum(c).alias(c) for c in FIGURES], orders]
-    sets = [[F.col("report_date"), *map(F.col, kept)] for kept in (groups, groups[:1], groups[1:], [])]
+    sets = [[F.col("report_date"), *map(F.col, kept)] for kept in (groups[:1], groups[1:], [])]
     daily = days.groupingSets(sets, "report_date", *groups).agg(*totals)
     starts = {"day": F.col("report_date"), "week": week_start("report_date"), "month": month_start("report_date")}
-    period = F.explode(F.array(*[F.struct(F.lit(view).alias("view"), start.alias("period_start")) for view, start in starts.items()]))
+    starts = {view: F.struct(F.lit(view).alias("view"), start.alias("period_start")) for view, start in starts.items()}
+
+    def by_period(rows: DataFrame, *views: str) -> DataFrame:
+        return rows.withColumn("period", F.explode(F.array(*[starts[v] for v in views]))).select("period.*", *groups, *FIGURES, "orders")
+
     keys = ["view", "period_start", *groups]
+    approx_orders = F.coalesce(F.hll_sketch_estimate("orders"), F.lit(0)).cast("double").alias("approx_orders")
+    added = by_period(daily, "day", "week", "month").union(by_period(days, "week", "month")).groupBy(*keys).agg(*totals)
+    cube = by_period(days, "day").select(*keys, *FIGURES, "orders").union(added)
     # Lines without a product name are in no report row, but their orders count in the totals.
-    cube = daily.withColumn("period", period).select("period.*", *groups, *FIGURES, "orders").groupBy(*keys).agg(*totals).where("units IS NOT NULL")
+    cube = cube.where("units IS NOT NULL").select(*keys, *FIGURES, approx_orders)
     order = Window.partitionBy("view", *groups).orderBy("period_start")
     before = F.when(F.col("view") == "month", F.add_months("period_start", -1)).otherwise(F.date_sub("period_start", F.when(F.col("view") == "week", 7).otherwise(1)))
     previous = F.when(F.lag("period_start").over(order) == before, F.lag("net_profit").over(order))
-    return cube.select(*keys, *FIGURES, previous.alias("prev_net_profit"), F.coalesce(F.hll_sketch_estimate("orders"), F.lit(0)).cast("double").alias("approx_orders"))
+    return cube.select(*keys, *FIGURES, previous.alias("prev_net_profit"), "approx_orders")
 
 
 # ---- reward campaigns --------------------------------------------------

@@ -61,6 +61,27 @@ def test_cube_adds_up_the_report_and_grows_by_store_days(spark, tmp_path):
         assert row.prev_net_profit == expected.get((view, before, *group), [None])[-1]
 
 
+def test_days_of_the_cube_take_few_files_and_corrections_replace_them(spark, tmp_path):
+    tables = golden.tables(spark)
+    path = str(tmp_path / "days")
+    for _ in range(2):
+        store_day_figures(Ledger(spark, **tables), path)
+    only = spark.createDataFrame([("A", date(2025, 9, 1))], "store string, report_date date")
+    # Store A's export of the day is corrected: every line has ten times the units.
+    corrected = tables | {"order_lines": tables["order_lines"].withColumn("qty", F.concat("qty", F.lit("0")))}
+    stored = store_day_figures(Ledger(spark, only=only, **corrected), path)
+    assert not list((tmp_path / "days").glob("**/store=*"))
+    keys = ["report_date", "store", "product_id"]
+    assert stored.count() == stored.select(*keys).distinct().count()
+
+    def units(df, column):
+        return {r.store: r.n for r in df.groupBy("store").agg(F.sum(column).alias("n")).collect()}
+
+    old, new = (units(Ledger(spark, **t).store_report, "quantity") for t in (tables, corrected))
+    assert old["A"] != new["A"]
+    assert units(stored, "units") == {"A": new["A"], "B": old["B"]}
+
+
 def test_campaigns_equal_a_walk_over_the_calendar(spark):
     rng = random.Random(8)
     first, length = date(2025, 7, 1), 60
