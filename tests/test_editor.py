@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 from datetime import date
 
 import golden
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -116,3 +119,31 @@ def test_search_finds_texts_of_any_length_anywhere_in_a_name(spark):
     )
     expected = sorted((e, str(i + 1)) for e, text in enumerate(texts) for i, name in enumerate(names) if text == "" or text.lower() in (name or "").lower())
     assert sorted((r.edit_id, r.product_id) for r in editor.product_search(ledger).collect()) == expected
+
+
+def _replayed(edits, size):
+    """Values that the replay gives (day, start, end, clamped, matched) edits of one product, in batches of ``size``."""
+    columns = [list(c) for c in zip(*edits)]
+    n = len(edits)
+    data = dict(zip(["edit_day", "start_day", "end_day", "clamped", "matched"], columns))
+    data |= {"edit_id": list(range(n)), "base_value": [-1] * n} | {c: ["x"] * n for c in ("rule_file", "product_id", "product_name", "start_date", "end_date")}
+    table = pa.table(data)
+    return [v for batch in editor._replay(table.to_batches(max_chunksize=size)) for v in batch.column("value").to_pylist()]
+
+
+def test_edits_take_the_last_entry_that_holds_on_their_day():
+    draw = random.Random(1)
+    edits = sorted(((d := draw.randrange(60)), s := d + draw.randrange(-9, 9), s + draw.randrange(-2, 9), draw.randrange(99), draw.random() < 0.4) for _ in range(400))
+    expected = []
+    for k, (day, _, _, clamped, matched) in enumerate(edits):
+        held = [v for (_, start, end, *_), v in zip(edits, expected) if start <= day <= end]
+        expected.append(clamped if matched else held[-1] if held else -1)
+    assert _replayed(edits, 7) == expected
+
+
+def test_many_edits_of_a_product_are_replayed_in_one_go():
+    # Every entry has ended before the next edit, so none is ever found.
+    edits = [(2 * k, 2 * k, 2 * k, 5, False) for k in range(100_000)]
+    before = time.process_time()
+    assert _replayed(edits, 10_000) == [-1] * len(edits)
+    assert time.process_time() - before < 30
